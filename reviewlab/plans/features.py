@@ -1,0 +1,115 @@
+"""Feature jobs: hashed and vocabulary TF-IDF tables in long form.
+
+Hashed jobs work on the cleaned review set with the cluster token list;
+vocabulary jobs on the notebook's rows with its bag of words. N, the
+number of documents, is one count; everything else stays distributed.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlab.functions.text import filtered_tokens, ngrams
+from reviewlab.operators import cleaning, features
+from reviewlab.operators.features import NUM_FEATURES
+from reviewlab.plans.common import cleaned_reviews, labelled_reviews, notebook_rows
+from reviewlab.plans.text import lemmas_for
+from reviewlab.session import persist
+
+
+def cluster_tokens(spark: SparkSession, base: str, num_classes: int | None = None) -> DataFrame:
+    """``review_id, tokens`` (plus ``label`` when ``num_classes`` is given) of the cleaned set."""
+    docs = cleaned_reviews(spark, base) if num_classes is None else labelled_reviews(spark, base, num_classes)
+    keep = ["review_id"] + ([] if num_classes is None else ["label"])
+    return docs.select(*keep, filtered_tokens("reviewText").alias("tokens"))
+
+
+def _bigrams(docs: DataFrame) -> DataFrame:
+    return docs.select("review_id", ngrams("tokens", 2, " ").alias("tokens"))
+
+
+def hashing_tf_job(spark: SparkSession, base: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    return features.hashed_counts(cluster_tokens(spark, base), "tokens", num_features)
+
+
+def idf_weight_job(spark: SparkSession, base: str, min_df: int = 5, num_features: int = NUM_FEATURES) -> DataFrame:
+    docs = persist(cluster_tokens(spark, base))
+    n_docs = docs.count()
+    return features.idf_weighted(features.hashed_counts(docs, "tokens", num_features), n_docs, min_df)
+
+
+def assemble_vectors_job(spark: SparkSession, base: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Unigram counts at idx = bucket and bigram counts at idx = num_features + bucket."""
+    docs = cluster_tokens(spark, base)
+    uni = features.hashed_counts(docs, "tokens", num_features)
+    bi = features.hashed_counts(_bigrams(docs), "tokens", num_features, offset=num_features)
+    return uni.unionByName(bi)
+
+
+def standard_scale_job(spark: SparkSession, base: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    docs = persist(cluster_tokens(spark, base))
+    n_docs = docs.count()
+    return features.scaled(features.hashed_counts(docs, "tokens", num_features), n_docs)
+
+
+def tfidf_unigram_features_job(
+    spark: SparkSession, base: str, min_df: int = 5, num_features: int = NUM_FEATURES
+) -> DataFrame:
+    docs = persist(cluster_tokens(spark, base))
+    n_docs = docs.count()
+    return features.scaled(features.hashed_counts(docs, "tokens", num_features), n_docs, min_df)
+
+
+def tfidf_bigram_features_job(
+    spark: SparkSession, base: str, min_df: int = 5, num_features: int = NUM_FEATURES
+) -> DataFrame:
+    docs = persist(cluster_tokens(spark, base))
+    n_docs = docs.count()
+    uni = features.scaled(features.hashed_counts(docs, "tokens", num_features), n_docs, min_df)
+    bi_counts = features.hashed_counts(_bigrams(docs), "tokens", num_features, offset=num_features)
+    return uni.unionByName(features.scaled(bi_counts, n_docs, min_df))
+
+
+def chi_square_select_job(
+    spark: SparkSession, base: str, k: int = 500, num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """Chi-square of each used bucket's presence against the three-class label; the k best marked."""
+    docs = persist(cluster_tokens(spark, base, 3))
+    presence = HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="presence", binary=True)
+    scores = features.chi_square_scores(presence.transform(docs), "presence", "label")
+    used = features.hashed_counts(docs, "tokens", num_features).select("idx").distinct()
+    kept = scores.join(F.broadcast(used), "idx", "left_semi")
+    return features.mark_top_k(kept, k).select("idx", "statistic", "dof", "p_value", "selected")
+
+
+def notebook_bags(spark: SparkSession, base: str) -> DataFrame:
+    """``review_id, sentiment, bow_tokens`` of the notebook's rows."""
+    rows = notebook_rows(spark, base)
+    return cleaning.bag_of_words(rows, lemmas_for(spark, base)).select("review_id", "sentiment", "bow_tokens")
+
+
+def _vocabulary_inputs(spark: SparkSession, base: str, min_df, max_df, max_features):
+    bags = persist(notebook_bags(spark, base))
+    n_docs = bags.count()
+    counts = persist(features.doc_term_counts(bags, "bow_tokens"))
+    vocab = features.build_vocabulary(counts, n_docs, min_df, max_df, max_features)
+    return counts, vocab, n_docs
+
+
+def build_vocabulary_job(
+    spark: SparkSession, base: str, min_df: int | float = 2, max_df: int | float = 1.0, max_features: int = 50_000
+) -> DataFrame:
+    _, vocab, _ = _vocabulary_inputs(spark, base, min_df, max_df, max_features)
+    return vocab
+
+
+def count_vectorize_job(spark: SparkSession, base: str) -> DataFrame:
+    counts, vocab, _ = _vocabulary_inputs(spark, base, 2, 1.0, 50_000)
+    return features.count_vectorized(counts, vocab)
+
+
+def tfidf_vocabulary_features_job(spark: SparkSession, base: str) -> DataFrame:
+    counts, vocab, n_docs = _vocabulary_inputs(spark, base, 2, 1.0, 50_000)
+    return features.vocabulary_tfidf(counts, vocab, n_docs)

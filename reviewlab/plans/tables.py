@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlab.operators import aggregates, prepare, sampling
 from reviewlab.plans.common import (
@@ -23,6 +24,8 @@ from reviewlab.plans.common import (
     reviews_once,
     token_list_sql,
 )
+from reviewlab.session import output_dir
+from reviewlab.sources import files
 from reviewlab.sources.tables import product_reviews, read_table
 
 # Seed of the cluster job's balancing and 70/30 split.
@@ -284,3 +287,25 @@ def approx_balance_sample_job(spark: SparkSession, base: str, target: int | None
 STAGED_ROWS_SQL = f"WITH {NOTEBOOK_CTE} SELECT review_id, overall, reviewText, sentiment FROM notebook"
 
 __all__ = [name for name in dir() if name.endswith("_job") or name.endswith("_SQL")]
+
+
+STAGED_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("overall", T.DoubleType()),
+        T.StructField("reviewText", T.StringType()),
+        T.StructField("sentiment", T.IntegerType()),
+    ]
+)
+
+
+def stage_and_reload_csv_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Stage the notebook's labelled rows as CSV with a header and read them back.
+
+    The folder is overwritten on every run, so a rerun after a stop leaves
+    no partial files behind.
+    """
+    path = folder or output_dir(spark, "staged-reviews")
+    rows = notebook_rows(spark, base).select("review_id", "overall", "reviewText", "sentiment")
+    files.write_csv(rows, path)
+    return files.read_csv(spark, path, STAGED_ROWS_SCHEMA)
