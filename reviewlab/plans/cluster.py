@@ -235,16 +235,26 @@ def train_gbt_multiclass_job(spark: SparkSession, base: str, rounds: int = 500)
 
 
 def naive_bayes_table(labelled_tokens: DataFrame, num_features: int = NUM_FEATURES, smoothing: float = 1.0) -> DataFrame:
-    """The closed-form multinomial naive Bayes fit: ``label, idx, log_prior, log_theta``.
+    """The closed-form multinomial naive Bayes fit on hashed counts: ``label, idx, log_prior, log_theta``."""
+    docs = persist(labelled_tokens)
+    counts = features.hashed_counts(docs, "tokens", num_features)
+    return naive_bayes_from_counts(docs.select("review_id", "label"), counts, num_features, smoothing)
+
 
-    One row per label present and bucket used anywhere. Class and bucket
-    totals are aggregations of the sparse counts; the (label x bucket) grid
-    comes from exploding the few labels onto each used bucket.
+def naive_bayes_from_counts(
+    docs: DataFrame, counts: DataFrame, num_features: int, smoothing: float = 1.0
+) -> DataFrame:
+    """Multinomial naive Bayes parameters from sparse counts ``(review_id, idx, value)``.
+
+    log_prior(c) = ln((n_c + a) / (N + k a)) over the k labels present;
+    log_theta(c, j) = ln((s_cj + a) / (s_c + num_features a)). One row per
+    label present and feature used anywhere. Class and feature totals are
+    aggregations of the sparse counts; the (label x feature) grid comes
+    from exploding the few labels onto each used feature.
     """
-    docs = persist(labelled_tokens)
-    counts = features.hashed_counts(docs, "tokens", num_features).join(docs.select("review_id", "label"), "review_id")
-    per_cell = counts.groupBy("label", "idx").agg(F.sum("value").alias("s_cj"))
-    per_class = counts.groupBy("label").agg(F.sum("value").alias("s_c"))
+    labelled = counts.join(docs, "review_id")
+    per_cell = labelled.groupBy("label", "idx").agg(F.sum("value").alias("s_cj"))
+    per_class = labelled.groupBy("label").agg(F.sum("value").alias("s_c"))
     docs_per_class = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     stats = docs_per_class.collect()
     labels = sorted(r["label"] for r in stats)
@@ -256,13 +266,15 @@ def naive_bayes_table(labelled_tokens: DataFrame, num_features: int = NUM_FEATUR
     )
     return (
         grid.join(per_cell, ["label", "idx"], "left")
-        .join(F.broadcast(per_class), "label")
+        .join(F.broadcast(per_class), "label", "left")
         .join(F.broadcast(prior), "label")
         .select(
             "label",
             F.col("idx").cast("int").alias("idx"),
             "log_prior",
-            F.log((F.coalesce("s_cj", F.lit(0.0)) + a) / (F.col("s_c") + F.lit(num_features * a))).alias("log_theta"),
+            F.log(
+                (F.coalesce("s_cj", F.lit(0.0)) + a) / (F.coalesce("s_c", F.lit(0.0)) + F.lit(num_features * a))
+            ).alias("log_theta"),
         )
     )
 
