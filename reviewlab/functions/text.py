@@ -104,9 +104,13 @@ def strip_punctuation(tokens: Column | str) -> Column:
     return F.filter(stripped, lambda t: F.length(t) > 0)
 
 
-def pre_lemma_tokens(text: Column | str, stop_words: Iterable[str] = STOP_WORDS) -> Column:
-    """The notebook cleaner up to lemmatising: fold, split at spaces, strip punctuation, drop stop words."""
-    return remove_stopwords(strip_punctuation(space_tokens(ascii_fold(_col(text)))), stop_words)
+def pre_lemma_tokens(text: Column | str, stop_words: Iterable[str] = STOP_WORDS, fold: bool = True) -> Column:
+    """The notebook cleaner up to lemmatising: fold, split at spaces, strip punctuation, drop stop words.
+
+    Pass ``fold=False`` when ``text`` already went through :func:`ascii_fold`.
+    """
+    folded = ascii_fold(_col(text)) if fold else _col(text)
+    return remove_stopwords(strip_punctuation(space_tokens(folded)), stop_words)
 
 
 def ngrams(tokens: Column | str, n: int = 2, sep: str = " ") -> Column:

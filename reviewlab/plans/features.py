@@ -11,10 +11,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.functions.text import filtered_tokens, ngrams
+from reviewlab.functions.text import ascii_fold, filtered_tokens, ngrams
 from reviewlab.operators import cleaning, features
 from reviewlab.operators.features import NUM_FEATURES
-from reviewlab.plans.common import cleaned_reviews, labelled_reviews, notebook_rows
+from reviewlab.operators.prepare import once_per_review, with_signed_sentiment
+from reviewlab.plans.common import cleaned_reviews, labelled_reviews
+from reviewlab.sources.tables import product_reviews
 from reviewlab.plans.text import lemmas_for
 from reviewlab.session import persist
 
@@ -85,9 +87,17 @@ def chi_square_select_job(
 
 
 def notebook_bags(spark: SparkSession, base: str) -> DataFrame:
-    """``review_id, sentiment, bow_tokens`` of the notebook's rows."""
-    rows = notebook_rows(spark, base)
-    return cleaning.bag_of_words(rows, lemmas_for(spark, base)).select("review_id", "sentiment", "bow_tokens")
+    """``review_id, sentiment, bow_tokens`` of the notebook's rows.
+
+    Texts are ASCII-folded before the per-review dedupe so that cleaning
+    and regrouping reuse its partitioning.
+    """
+    raw = product_reviews(spark, base, ["review_id", "overall", "reviewText", "verified"])
+    kept = raw.where(F.col("verified") & F.col("overall").isNotNull() & F.col("reviewText").isNotNull())
+    folded = once_per_review(kept.select("review_id", "overall", ascii_fold("reviewText").alias("folded")))
+    rows = with_signed_sentiment(folded)
+    bags = cleaning.bag_of_words(rows, lemmas_for(spark, base), text_col="folded", fold=False)
+    return bags.select("review_id", "sentiment", "bow_tokens")
 
 
 def _vocabulary_inputs(spark: SparkSession, base: str, min_df, max_df, max_features):

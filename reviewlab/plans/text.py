@@ -17,7 +17,8 @@ from reviewlab.plans.common import (
     reviews_once,
     token_list_sql,
 )
-from reviewlab.sources.tables import irregular_nouns, noun_lemmas
+from reviewlab.operators.prepare import once_per_review
+from reviewlab.sources.tables import irregular_nouns, noun_lemmas, product_reviews
 
 
 def review_texts(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -25,6 +26,16 @@ def review_texts(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) ->
     return reviews_once(spark, base, ["reviewText", *extra]).where(F.col("reviewText").isNotNull())
 
 
+def folded_texts(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each review once with its ASCII-folded text in ``folded``.
+
+    The fold runs before the per-review dedupe, so everything after it keeps
+    the dedupe's partitioning by review id.
+    """
+    raw = product_reviews(spark, base, ["review_id", "reviewText", *extra]).where(F.col("reviewText").isNotNull())
+    return once_per_review(raw.withColumn("folded", T.ascii_fold("reviewText")))
+
+
 def lemmas_for(spark: SparkSession, base: str) -> DataFrame:
     """The form-to-lemma table generated from the lexicon tables under ``base``."""
     return lemma_table(noun_lemmas(spark, base), irregular_nouns(spark, base))
@@ -63,20 +74,25 @@ def strip_punctuation_job(spark: SparkSession, base: str) -> DataFrame:
     return review_texts(spark, base).select("review_id", toks.alias("tokens"))
 
 
+def _cleaned(spark: SparkSession, base: str, extra: tuple[str, ...] = (), domain: bool = True) -> DataFrame:
+    docs = folded_texts(spark, base, extra)
+    lemmas = lemmas_for(spark, base)
+    if domain:
+        return cleaning.clean_text(docs, lemmas, text_col="folded", fold=False)
+    return cleaning.with_lemmas(docs, lemmas, text_col="folded", fold=False)
+
+
 def lemmatize_tokens_job(spark: SparkSession, base: str) -> DataFrame:
-    docs = review_texts(spark, base)
-    return cleaning.with_lemmas(docs, lemmas_for(spark, base)).select("review_id", "tokens")
+    return _cleaned(spark, base, domain=False).select("review_id", "tokens")
 
 
 def remove_domain_words_job(spark: SparkSession, base: str) -> DataFrame:
-    docs = review_texts(spark, base)
-    return cleaning.clean_text(docs, lemmas_for(spark, base)).select("review_id", "tokens")
+    return _cleaned(spark, base).select("review_id", "tokens")
 
 
 def clean_review_text_job(spark: SparkSession, base: str) -> DataFrame:
     """The notebook's full cleaner; identical to lemmatising then dropping domain words."""
-    docs = review_texts(spark, base)
-    return cleaning.clean_text(docs, lemmas_for(spark, base)).select("review_id", "tokens")
+    return _cleaned(spark, base).select("review_id", "tokens")
 
 
 def word_ngrams_job(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
@@ -94,20 +110,17 @@ FROM t
 
 
 def append_ngrams_job(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
-    docs = review_texts(spark, base)
-    cleaned = cleaning.clean_text(docs, lemmas_for(spark, base))
-    return cleaned.select("review_id", T.append_ngrams("tokens", n).alias("tokens"))
+    return _cleaned(spark, base).select("review_id", T.append_ngrams("tokens", n).alias("tokens"))
 
 
 def bag_of_words_job(spark: SparkSession, base: str) -> DataFrame:
-    docs = review_texts(spark, base, ("overall",))
-    return cleaning.bag_of_words(docs, lemmas_for(spark, base)).select("review_id", "overall", "bow_tokens")
+    cleaned = _cleaned(spark, base, ("overall",))
+    return cleaned.select("review_id", "overall", T.append_ngrams("tokens", 2).alias("bow_tokens"))
 
 
 def retokenize_words_job(spark: SparkSession, base: str) -> DataFrame:
-    docs = review_texts(spark, base)
-    bow = cleaning.bag_of_words(docs, lemmas_for(spark, base))
-    return bow.select("review_id", T.retokenize_words("bow_tokens").alias("tokens"))
+    bags = _cleaned(spark, base).select("review_id", T.append_ngrams("tokens", 2).alias("bow"))
+    return bags.select("review_id", T.retokenize_words("bow").alias("tokens"))
 
 
 def class_term_frequencies_job(spark: SparkSession, base: str, terms=aggregates.DEFAULT_TERMS) -> DataFrame:
