@@ -149,20 +149,23 @@ def build_vocabulary(
     n_docs: int,
     min_df: int | float = 2,
     max_df: int | float = 1.0,
-    max_features: int | None = 50_000,
+    max_features: int = 50_000,
 ) -> DataFrame:
     """``(term, idx, df, tf)``: terms within the document-frequency bounds, the
     ``max_features`` with the largest total count kept (ties by term), indexed
     alphabetically from 0.
 
-    ``term_counts`` is :func:`doc_term_counts` output. The kept set is bounded
-    by ``max_features``; the top-k is a take-ordered, not a global sort.
+    ``term_counts`` is :func:`doc_term_counts` output. The cap is required:
+    it bounds the vocabulary (which models hold in memory), makes the top-k a
+    take-ordered instead of a global sort, and lets the alphabetical index be
+    one small window.
     """
+    if max_features is None or max_features < 1:
+        raise ValueError("max_features must be a positive number of terms")
     low, high = document_bound(min_df, n_docs), document_bound(max_df, n_docs)
     stats = term_counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("n").alias("tf"))
     kept = stats.where((F.col("df") >= F.lit(low)) & (F.col("df") <= F.lit(high)))
-    if max_features is not None:
-        kept = kept.orderBy(F.desc("tf"), F.col("term")).limit(max_features)
+    kept = kept.orderBy(F.desc("tf"), F.col("term")).limit(max_features)
     order = Window.orderBy("term")
     return kept.select(
         "term",
