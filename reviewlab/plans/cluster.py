@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from reviewlab.functions.text import filtered_tokens
 from reviewlab.operators import features, metrics, models, sampling
 from reviewlab.operators.features import NUM_FEATURES
-from reviewlab.plans.common import labelled_reviews
+from reviewlab.plans.common import HASHED_COUNTS_CTE, THREE_CLASS_SQL, labelled_reviews
 from reviewlab.session import output_dir, persist
 from reviewlab.sources.results import append_new, read_if_exists
 from reviewlab.sources.tables import model_runs
@@ -309,3 +309,42 @@ def save_and_reload_model_job(spark: SparkSession, base: str, model_path: str |
     after = restored.transform(test).select("review_id", F.col("prediction").alias("prediction_after"))
     return before.join(after, "review_id")
 
+
+
+# Reference SQL: the closed-form naive Bayes fit on hashed counts of the cleaned reviews.
+NAIVE_BAYES_CTE = f"""{HASHED_COUNTS_CTE},
+lab AS (SELECT review_id, {THREE_CLASS_SQL} AS label FROM cleaned),
+cells AS (SELECT l.label, u.idx, sum(u.value) AS s_cj FROM uni u JOIN lab l ON u.review_id = l.review_id
+          GROUP BY l.label, u.idx),
+classes AS (SELECT l.label, count(*) AS n_c,
+                   coalesce(sum(t.total), 0) AS s_c
+            FROM lab l LEFT JOIN (SELECT review_id, sum(value) AS total FROM uni GROUP BY review_id) t
+                 ON l.review_id = t.review_id
+            GROUP BY l.label),
+k AS (SELECT count(*) AS k FROM classes),
+params AS (SELECT c.label, i.idx,
+                  ln((c.n_c + 1.0) / ((SELECT n FROM n_docs) + (SELECT k FROM k))) AS log_prior,
+                  ln((coalesce(x.s_cj, 0) + 1.0) / (c.s_c + 20000.0)) AS log_theta
+           FROM classes c CROSS JOIN (SELECT DISTINCT idx FROM uni) i
+           LEFT JOIN cells x ON x.label = c.label AND x.idx = i.idx)"""
+
+TRAIN_NAIVE_BAYES_SQL = f"WITH {NAIVE_BAYES_CTE} SELECT label, idx, log_prior, log_theta FROM params"
+
+PREDICT_REVIEWS_SQL = f"""
+WITH {NAIVE_BAYES_CTE},
+priors AS (SELECT DISTINCT label, log_prior FROM params),
+scores AS (SELECT l.review_id, p.label,
+                  p.log_prior + coalesce((SELECT sum(u.value * q.log_theta) FROM uni u JOIN params q
+                                          ON q.idx = u.idx AND q.label = p.label
+                                          WHERE u.review_id = l.review_id), 0) AS score
+           FROM lab l CROSS JOIN priors p),
+best AS (SELECT review_id, label AS prediction,
+                row_number() OVER (PARTITION BY review_id ORDER BY score DESC, label) AS r
+         FROM scores)
+SELECT l.review_id, l.label, b.prediction FROM lab l JOIN best b ON l.review_id = b.review_id AND b.r = 1
+"""
+
+SQL_CASES = {
+    "train_naive_bayes": (train_naive_bayes_job, TRAIN_NAIVE_BAYES_SQL),
+    "predict_reviews": (predict_reviews_job, PREDICT_REVIEWS_SQL),
+}

@@ -63,3 +63,57 @@ def reviews_once(spark: SparkSession, base: str, columns: list[str]) -> DataFram
     """``columns`` of product_reviews with each review id once."""
     cols = columns if "review_id" in columns else ["review_id", *columns]
     return prepare.once_per_review(product_reviews(spark, base, cols))
+
+
+_MASK = 4294967295
+
+
+def _rotl_sql(x: str, r: int) -> str:
+    return f"((({x}) << {r}) | (({x}) >> {32 - r})) & {_MASK}"
+
+
+def _mix_sql(k: str) -> str:
+    return (f"list_transform([(({k})::HUGEINT * 3432918353) & {_MASK}], "
+            f"lambda a: (({_rotl_sql('a', 15)})::HUGEINT * 461845907) & {_MASK})[1]")
+
+
+def hashed_bucket_sql(t: str, num_features: int = 20000, seed: int = 42) -> str:
+    """SQL (DuckDB dialect) for the hash bucket of an ASCII token ``t``.
+
+    Standard MurmurHash3 x86 32-bit of the token's bytes with seed 42, read
+    as signed and reduced to a non-negative remainder: the bucket Spark's
+    ``HashingTF`` uses. Written out because DuckDB has no such function.
+    """
+    blocks = (f"list_transform(range(0, length({t}) // 4), lambda i: "
+              f"ord(substr({t}, i * 4 + 1, 1))::HUGEINT | (ord(substr({t}, i * 4 + 2, 1))::HUGEINT << 8) | "
+              f"(ord(substr({t}, i * 4 + 3, 1))::HUGEINT << 16) | (ord(substr({t}, i * 4 + 4, 1))::HUGEINT << 24))")
+    mixed = f"list_transform({blocks}, lambda k: {_mix_sql('k')})"
+    body = (f"list_reduce(list_concat([{seed}::HUGEINT], {mixed}), "
+            f"lambda h, k: ((({_rotl_sql('xor(h, k)', 13)})::HUGEINT * 5 + 3864292196) & {_MASK}))")
+    tail = (f"list_reduce(list_concat([0::HUGEINT], list_transform(range(0, length({t}) % 4), lambda j: "
+            f"ord(substr({t}, (length({t}) // 4) * 4 + j + 1, 1))::HUGEINT << (8 * j))), lambda a, b: a | b)")
+    with_tail = f"CASE WHEN length({t}) % 4 > 0 THEN xor({body}, {_mix_sql(tail)}) ELSE {body} END"
+    final = (f"list_transform([xor({with_tail}, length({t}))], lambda h1: "
+             f"list_transform([((xor(h1, h1 >> 16))::HUGEINT * 2246822507) & {_MASK}], lambda h2: "
+             f"list_transform([((xor(h2, h2 >> 13))::HUGEINT * 3266489909) & {_MASK}], lambda h3: "
+             f"xor(h3, h3 >> 16))[1])[1])[1]")
+    signed = f"list_transform([{final}], lambda u: CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END)[1]"
+    return f"CAST((({signed}) % {num_features} + {num_features}) % {num_features} AS INTEGER)"
+
+
+def bigrams_sql(tokens: str) -> str:
+    """SQL (DuckDB dialect) for adjacent token pairs joined by a space."""
+    return (f"CASE WHEN len({tokens}) >= 2 THEN list_transform(range(1, len({tokens})), "
+            f"lambda i: {tokens}[i] || ' ' || {tokens}[i + 1]) ELSE CAST([] AS VARCHAR[]) END")
+
+
+# Hashed counts of the cleaned reviews' token lists, unigrams and bigrams.
+HASHED_COUNTS_CTE = f"""{CLEANED_CTE},
+docs AS (SELECT review_id, overall, {token_list_sql("reviewText")} AS tokens FROM cleaned),
+n_docs AS (SELECT count(*) AS n FROM cleaned),
+uni_tokens AS (SELECT review_id, unnest(tokens) AS t FROM docs),
+uni AS (SELECT review_id, {hashed_bucket_sql("t")} AS idx, CAST(count(*) AS DOUBLE) AS value
+        FROM uni_tokens GROUP BY 1, 2),
+bi_tokens AS (SELECT review_id, unnest({bigrams_sql("tokens")}) AS t FROM docs),
+bi AS (SELECT review_id, 20000 + {hashed_bucket_sql("t")} AS idx, CAST(count(*) AS DOUBLE) AS value
+       FROM bi_tokens GROUP BY 1, 2)"""

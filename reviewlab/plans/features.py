@@ -15,7 +15,7 @@ from reviewlab.functions.text import ascii_fold, filtered_tokens, ngrams
 from reviewlab.operators import cleaning, features
 from reviewlab.operators.features import NUM_FEATURES
 from reviewlab.operators.prepare import once_per_review, with_signed_sentiment
-from reviewlab.plans.common import cleaned_reviews, labelled_reviews
+from reviewlab.plans.common import HASHED_COUNTS_CTE, cleaned_reviews, labelled_reviews
 from reviewlab.sources.tables import product_reviews
 from reviewlab.plans.text import lemmas_for
 from reviewlab.session import persist
@@ -123,3 +123,46 @@ def count_vectorize_job(spark: SparkSession, base: str) -> DataFrame:
 def tfidf_vocabulary_features_job(spark: SparkSession, base: str) -> DataFrame:
     counts, vocab, n_docs = _vocabulary_inputs(spark, base, 2, 1.0, 50_000)
     return features.vocabulary_tfidf(counts, vocab, n_docs)
+
+
+def _scaled_sql(counts: str, min_df: int | None) -> str:
+    """SQL scaling ``counts`` by each column's sample deviation over all documents (IDF mask optional)."""
+    mask = "" if min_df is None else f"AND s.df >= {min_df} AND ln((n + 1.0) / (s.df + 1.0)) > 0"
+    return f"""SELECT c.review_id, c.idx,
+       CASE WHEN s.sd > 0 {mask} THEN c.value / s.sd ELSE 0 END AS value
+FROM {counts} c JOIN (
+    SELECT idx, count(*) AS df,
+           sqrt(greatest(CAST(n * sum(CAST(value AS HUGEINT) * CAST(value AS HUGEINT))
+                              - sum(CAST(value AS HUGEINT)) * sum(CAST(value AS HUGEINT)) AS DOUBLE)
+                         / (n * (n - 1.0)), 0)) AS sd
+    FROM {counts}, n_docs GROUP BY idx, n) s ON c.idx = s.idx, n_docs"""
+
+
+HASHING_TF_SQL = f"WITH {HASHED_COUNTS_CTE} SELECT review_id, idx, value FROM uni"
+
+IDF_WEIGHT_SQL = f"""
+WITH {HASHED_COUNTS_CTE},
+dfs AS (SELECT idx, count(*) AS df FROM uni GROUP BY idx)
+SELECT u.review_id, u.idx,
+       u.value * CASE WHEN d.df >= 5 THEN ln((n + 1.0) / (d.df + 1.0)) ELSE 0 END AS value
+FROM uni u JOIN dfs d ON u.idx = d.idx, n_docs
+"""
+
+ASSEMBLE_VECTORS_SQL = f"WITH {HASHED_COUNTS_CTE} SELECT * FROM uni UNION ALL SELECT * FROM bi"
+
+STANDARD_SCALE_SQL = f"WITH {HASHED_COUNTS_CTE} {_scaled_sql('uni', None)}"
+
+TFIDF_UNIGRAM_FEATURES_SQL = f"WITH {HASHED_COUNTS_CTE} {_scaled_sql('uni', 5)}"
+
+TFIDF_BIGRAM_FEATURES_SQL = (
+    f"WITH {HASHED_COUNTS_CTE} {_scaled_sql('uni', 5)} UNION ALL {_scaled_sql('bi', 5)}"
+)
+
+SQL_CASES = {
+    "hashing_tf": (hashing_tf_job, HASHING_TF_SQL),
+    "idf_weight": (idf_weight_job, IDF_WEIGHT_SQL),
+    "assemble_vectors": (assemble_vectors_job, ASSEMBLE_VECTORS_SQL),
+    "standard_scale": (standard_scale_job, STANDARD_SCALE_SQL),
+    "tfidf_unigram_features": (tfidf_unigram_features_job, TFIDF_UNIGRAM_FEATURES_SQL),
+    "tfidf_bigram_features": (tfidf_bigram_features_job, TFIDF_BIGRAM_FEATURES_SQL),
+}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reviewlab.plans import evaluation, features, tables, text
+from reviewlab.plans import cluster, evaluation, features, tables, text
 
 from compare import assert_same_rows, duck
 
@@ -31,8 +31,9 @@ CASES = {
     "class_euclidean_distance": (text.class_euclidean_distance_job, text.CLASS_EUCLIDEAN_DISTANCE_SQL),
     "top_k_terms": (text.top_k_terms_job, text.TOP_K_TERMS_SQL),
 }
-CASES.update(getattr(features, "SQL_CASES", {}))
-CASES.update(getattr(evaluation, "SQL_CASES", {}))
+CASES.update(features.SQL_CASES)
+CASES.update(evaluation.SQL_CASES)
+CASES.update(cluster.SQL_CASES)
 
 
 @pytest.fixture(scope="module")
