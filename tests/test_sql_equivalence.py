@@ -3,6 +3,7 @@
 import pytest
 
 from reviewlab.plans import cluster, evaluation, features, tables, text
+from reviewlab.streaming import jobs as streams
 
 from compare import assert_same_rows, duck
 
@@ -34,6 +35,7 @@ CASES = {
 CASES.update(features.SQL_CASES)
 CASES.update(evaluation.SQL_CASES)
 CASES.update(cluster.SQL_CASES)
+CASES.update(streams.SQL_CASES)
 
 
 @pytest.fixture(scope="module")
