@@ -25,7 +25,7 @@ from reviewlab.functions.text import filtered_tokens
 from reviewlab.operators import features, metrics, models, sampling
 from reviewlab.operators.features import NUM_FEATURES
 from reviewlab.plans.common import HASHED_COUNTS_CTE, THREE_CLASS_SQL, labelled_reviews
-from reviewlab.session import output_dir, persist
+from reviewlab.session import output_dir, persist, right_sized
 from reviewlab.sources.results import append_new, read_if_exists
 from reviewlab.sources.tables import model_runs
 
@@ -74,6 +74,7 @@ class RunResult:
     report: DataFrame
     class_counts: dict
     fit_seconds: float
+    cached_split: DataFrame
 
 
 def balanced_split(labelled: DataFrame, cfg: ClusterRun) -> DataFrame:
@@ -96,10 +97,11 @@ def split_counts(split: DataFrame) -> DataFrame:
 def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
     """Run one configuration on labelled cleaned rows (``review_id, overall, reviewText, label``)."""
     spark = labelled.sparkSession
-    split = persist(balanced_split(labelled, cfg))
-    counts_df = split_counts(split)
+    cached = persist(balanced_split(labelled, cfg))
+    counts_df = split_counts(cached)
     counts = {r["label"]: (int(r["n_train"]), int(r["n_test"])) for r in counts_df.collect()}
     log.info("balanced class counts (train, test) for run %s: %s", cfg.key(), counts)
+    split = right_sized(cached, sum(a + b for a, b in counts.values()))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     stages = models.hashed_tfidf_stages(cfg.num_features, cfg.min_df, cfg.bigrams, cfg.chi_k)
@@ -121,7 +123,7 @@ def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
         "weighted_f1",
         "accuracy",
     )
-    return RunResult(cfg, model, split, predictions, report, counts, fit_seconds)
+    return RunResult(cfg, model, split, predictions, report, counts, fit_seconds, cached)
 
 
 def report_run(result: RunResult, results_path: str) -> DataFrame:
@@ -189,7 +191,7 @@ def cluster_experiment_grid_job(
         try:
             result = fit_cluster_run(labelled[cfg.num_classes], cfg)
             report_run(result, path)
-            result.split.unpersist()
+            result.cached_split.unpersist()
             result.predictions.unpersist()
         except Exception as err:
             log.error("configuration %s (%s) failed: %s", cfg.run_id, cfg.model, err)

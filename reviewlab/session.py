@@ -96,3 +96,18 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(zip_path)
     _shipped.add(app)
+
+
+ROWS_PER_PARTITION = 100_000
+
+
+def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Merge partitions so each holds about ``rows_per_partition`` rows (never splits them).
+
+    Iterative learners (boosting runs one Spark job per level of every
+    tree) pay per-task overhead on every pass; a small training set spread
+    over many near-empty partitions pays it for nothing. Large sets keep
+    their partitions.
+    """
+    wanted = max(1, -(-n_rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
