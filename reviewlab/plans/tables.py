@@ -309,3 +309,54 @@ def stage_and_reload_csv_job(spark: SparkSession, base: str, folder: str | None
     rows = notebook_rows(spark, base).select("review_id", "overall", "reviewText", "sentiment")
     files.write_csv(rows, path)
     return files.read_csv(spark, path, STAGED_ROWS_SCHEMA)
+
+
+def late_arrival_profile_job(spark: SparkSession, base: str, late_after_days: float = 1.0) -> DataFrame:
+    """Per category: reviews, how many landed more than ``late_after_days`` after their review date,
+    and the median and 99th percentile delay in days.
+
+    This sizes how long running per-day counts must stay open for late rows.
+    Percentiles are approximate (``percentile_approx``), so the job stays one
+    aggregation whatever the table size.
+    """
+    rows = reviews_once(spark, base, ["category", "unixReviewTime", "ingested_at"])
+    delay_days = (F.unix_seconds("ingested_at") - F.col("unixReviewTime")) / 86400.0
+    return (
+        rows.withColumn("delay_days", delay_days)
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum((F.col("delay_days") > late_after_days).cast("long")).alias("n_late"),
+            F.percentile_approx("delay_days", 0.5, 10000).alias("p50_delay_days"),
+            F.percentile_approx("delay_days", 0.99, 10000).alias("p99_delay_days"),
+        )
+        .withColumn("late_share", F.col("n_late") / F.col("n"))
+        .select("category", "n", "n_late", "late_share", "p50_delay_days", "p99_delay_days")
+    )
+
+
+def helpful_votes_by_rating_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per star rating: reviews, how many carry helpful votes, and the mean votes of those that do.
+
+    Votes arrive as text with thousands separators ("1,234"); unreadable
+    vote texts count as no votes.
+    """
+    rows = reviews_once(spark, base, ["overall", "vote"]).where(F.col("overall").isNotNull())
+    votes = F.expr("try_cast(replace(vote, ',', '') AS BIGINT)")
+    return (
+        rows.withColumn("votes", votes)
+        .groupBy("overall")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("votes").alias("n_voted"),
+            F.avg("votes").alias("mean_votes"),
+        )
+    )
+
+
+HELPFUL_VOTES_BY_RATING_SQL = """
+WITH r AS (SELECT DISTINCT review_id, overall, vote FROM product_reviews WHERE overall IS NOT NULL)
+SELECT overall, count(*) AS n, count(TRY_CAST(replace(vote, ',', '') AS BIGINT)) AS n_voted,
+       avg(TRY_CAST(replace(vote, ',', '') AS BIGINT)) AS mean_votes
+FROM r GROUP BY overall
+"""

@@ -126,3 +126,15 @@ def test_hot_group_is_not_collected_in_one_task(many):
     )
     total = _counts(many)
     assert _counts(got) == {g: n // 2 for g, n in total.items()}
+
+
+def test_late_arrival_profile(spark, sf001):
+    from reviewlab.plans import tables
+
+    rows = {r["category"]: r for r in tables.late_arrival_profile_job(spark, sf001).collect()}
+    src = spark.read.parquet(f"{sf001}/product_reviews.parquet").dropDuplicates(["review_id"])
+    late = src.where((F.unix_seconds("ingested_at") - F.col("unixReviewTime")) > 86400)
+    want = {r["category"]: r["count"] for r in late.groupBy("category").count().collect()}
+    assert {c: r["n_late"] for c, r in rows.items() if r["n_late"]} == want
+    assert sum(r["n"] for r in rows.values()) == src.count()
+    assert all(0 <= r["late_share"] <= 1 for r in rows.values())

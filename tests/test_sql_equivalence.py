@@ -24,6 +24,7 @@ CASES = {
     "table_shape": (tables.table_shape_job, tables.TABLE_SHAPE_SQL),
     "head_tail_rows": (tables.head_tail_rows_job, tables.HEAD_TAIL_ROWS_SQL),
     "union_classes": (tables.union_classes_job, tables.UNION_CLASSES_SQL),
+    "helpful_votes_by_rating": (tables.helpful_votes_by_rating_job, tables.HELPFUL_VOTES_BY_RATING_SQL),
     "regex_tokenize": (text.regex_tokenize_job, text.REGEX_TOKENIZE_SQL),
     "remove_stopwords": (text.remove_stopwords_job, text.REMOVE_STOPWORDS_SQL),
     "word_ngrams": (text.word_ngrams_job, text.WORD_NGRAMS_SQL),
