@@ -138,6 +138,9 @@ def mark_lowest_keys(
         cuts = _cuts(hist, gcols, quotas, totals)
     finally:
         hist.unpersist()
+    if not cuts:
+        # Every group is taken whole: no ranking pass at all.
+        return df.withColumn(flag, F.lit(True))
 
     cut = F.lit(_NO_CUT)
     need = F.lit(0)
