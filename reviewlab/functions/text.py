@@ -61,6 +61,16 @@ def remove_stopwords(tokens: Column | str, stop_words: Iterable[str] = STOP_WORD
     return drop_words(tokens, stop_words)
 
 
+NEGATIONS = ("no", "nor", "not", "don", "aren", "couldn", "didn", "doesn", "hadn", "hasn", "haven", "isn",
+             "mightn", "mustn", "needn", "shan", "shouldn", "wasn", "weren", "won", "wouldn")
+
+
+def stop_words_keeping(keep: Iterable[str] = NEGATIONS, stop_words: Iterable[str] = STOP_WORDS) -> tuple[str, ...]:
+    """The stop list without the words of ``keep``, for example to keep negations as features."""
+    kept = set(keep)
+    return tuple(w for w in stop_words if w not in kept)
+
+
 def filtered_tokens(text: Column | str, stop_words: Iterable[str] = STOP_WORDS) -> Column:
     """The cluster token list of a text: :func:`word_tokens` minus stop words."""
     return remove_stopwords(word_tokens(text), stop_words)

@@ -52,6 +52,9 @@ class ClusterRun:
     seed: int = 100123
     row_cap: int = 8_000_000
     run_id: int | None = None
+    # 'train' fits IDF, scaling and chi-square on the training side only;
+    # 'all' fits them on train and test together, as the original job did.
+    fit_features_on: str = "train"
 
     def params_text(self) -> str:
         return ", ".join(f"{k}={v}" for k, v in self.params.items())
@@ -105,9 +108,15 @@ def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     stages = models.hashed_tfidf_stages(cfg.num_features, cfg.min_df, cfg.bigrams, cfg.chi_k)
-    stages.append(models.make_classifier(cfg.model, cfg.params, cfg.num_classes, cfg.seed))
+    classifier = models.make_classifier(cfg.model, cfg.params, cfg.num_classes, cfg.seed)
     started = time.perf_counter()
-    model = models.feature_pipeline(stages).fit(train)
+    if cfg.fit_features_on == "train":
+        model = models.feature_pipeline([*stages, classifier]).fit(train)
+    elif cfg.fit_features_on == "all":
+        fitted = models.feature_pipeline(stages).fit(split)
+        model = PipelineModel([*fitted.stages, classifier.fit(fitted.transform(train))])
+    else:
+        raise ValueError("fit_features_on must be 'train' or 'all'")
     fit_seconds = time.perf_counter() - started
     predictions = persist(model.transform(test).select("review_id", "label", "prediction"))
     cells = metrics.confusion_matrix(predictions, metrics.fixed_class_grid(spark, cfg.num_classes))

@@ -48,9 +48,19 @@ def cleaned_reviews(spark: SparkSession, base: str) -> DataFrame:
     return prepare.dedupe_reviews(product_reviews(spark, base, ["review_id", "overall", "reviewText"]))
 
 
-def labelled_reviews(spark: SparkSession, base: str, num_classes: int = 3) -> DataFrame:
-    """The cleaned set with the cluster label for a two- or three-class run."""
-    return prepare.with_class_label(cleaned_reviews(spark, base), num_classes)
+def labelled_reviews(spark: SparkSession, base: str, num_classes: int = 3, neutral: str = "merge") -> DataFrame:
+    """The cleaned set with the cluster label for a two- or three-class run.
+
+    For two classes, three-star reviews join the negative class
+    (``neutral='merge'``, the cluster job's rule) or are left out
+    (``neutral='drop'``).
+    """
+    cleaned = cleaned_reviews(spark, base)
+    if num_classes == 2 and neutral == "drop":
+        cleaned = cleaned.where(cleaned["overall"] != 3.0)
+    elif neutral not in ("merge", "drop"):
+        raise ValueError("neutral must be 'merge' or 'drop'")
+    return prepare.with_class_label(cleaned, num_classes)
 
 
 def notebook_rows(spark: SparkSession, base: str) -> DataFrame:

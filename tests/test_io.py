@@ -133,3 +133,31 @@ def test_parse_params(text, params):
     from reviewlab.operators.models import parse_params
 
     assert parse_params(text) == params
+
+
+def test_json_readers_take_explicit_schema(spark):
+    import gzip
+    import os
+
+    from pyspark.sql import functions as F
+
+    # Made-up export lines; the second lacks most keys.
+    lines = [
+        '{"overall": 5.0, "verified": true, "reviewerID": "A1", "asin": "B01", "reviewText": "Great drill", "unixReviewTime": 1514764800}',
+        '{"asin": "B02", "reviewerID": "A2"}',
+    ]
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "plain.json"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    gz_folder = tempfile.mkdtemp()
+    with gzip.open(os.path.join(gz_folder, "dump.json.gz"), "wt") as f:
+        f.write("\n".join(lines) + "\n")
+    plain = files.read_json(spark, folder)
+    zipped = files.read_json_gzip(spark, gz_folder, partitions=3)
+    assert plain.schema == files.REVIEW_JSON_SCHEMA
+    assert zipped.rdd.getNumPartitions() == 3
+    for df in (plain, zipped):
+        rows = {r["asin"]: r for r in df.collect()}
+        assert rows["B01"]["overall"] == 5.0 and rows["B01"]["verified"] is True
+        assert rows["B02"]["overall"] is None and rows["B02"]["reviewText"] is None
+    assert plain.where(F.col("unixReviewTime") == 1514764800).count() == 1

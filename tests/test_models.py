@@ -101,3 +101,15 @@ def test_notebook_forest_run(spark, sf001):
     assert [r["rank"] for r in top] == list(range(1, 31))
     assert all(a["importance"] >= b["importance"] for a, b in zip(top, top[1:]))
     assert spark.read.parquet(f"{out}/confusion_matrix").count() == 9
+
+
+def test_binary_labels_can_drop_neutral(spark, sf0001):
+    merged = labelled_reviews(spark, sf0001, 2).where(F.col("overall") == 3.0).count()
+    dropped = labelled_reviews(spark, sf0001, 2, neutral="drop").where(F.col("overall") == 3.0).count()
+    assert merged > 0 and dropped == 0
+
+
+def test_features_fitted_on_all_rows(spark, sf0001):
+    labelled = labelled_reviews(spark, sf0001, 3).persist()
+    result = cluster.fit_cluster_run(labelled, cluster.ClusterRun(fit_features_on="all"))
+    assert result.report.count() == 3

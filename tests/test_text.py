@@ -148,3 +148,10 @@ def test_ascii_fold_matches_python_on_real_texts(spark, sf001):
     for r in rows:
         want = unicodedata.normalize("NFKD", r["reviewText"]).encode("ascii", "ignore").decode("ascii")
         assert r["f"] == want
+
+
+def test_stop_list_can_keep_negations(spark):
+    words = X.stop_words_keeping()
+    assert "not" not in words and "doesn" not in words and "the" in words
+    df = spark.createDataFrame([(["the", "drill", "does", "not", "work"],)], ["t"])
+    assert list(df.select(X.remove_stopwords("t", words)).first()[0]) == ["drill", "not", "work"]
