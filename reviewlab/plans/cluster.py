@@ -25,7 +25,7 @@ from reviewlab.functions.text import filtered_tokens
 from reviewlab.operators import features, metrics, models, sampling
 from reviewlab.operators.features import NUM_FEATURES
 from reviewlab.plans.common import HASHED_COUNTS_CTE, THREE_CLASS_SQL, labelled_reviews
-from reviewlab.session import output_dir, persist, right_sized
+from reviewlab.session import checkpoint_dir, output_dir, persist, right_sized
 from reviewlab.sources.results import append_new, read_if_exists
 from reviewlab.sources.tables import model_runs
 
@@ -100,6 +100,9 @@ def split_counts(split: DataFrame) -> DataFrame:
 def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
     """Run one configuration on labelled cleaned rows (``review_id, overall, reviewText, label``)."""
     spark = labelled.sparkSession
+    if cfg.model in ("gbt", "random_forest"):
+        # Tree ensembles cut their per-iteration lineage in the shared checkpoint folder.
+        checkpoint_dir(spark)
     cached = persist(balanced_split(labelled, cfg))
     counts_df = split_counts(cached)
     counts = {r["label"]: (int(r["n_train"]), int(r["n_test"])) for r in counts_df.collect()}

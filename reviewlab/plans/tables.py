@@ -286,7 +286,6 @@ def approx_balance_sample_job(spark: SparkSession, base: str, target: int | None
 
 STAGED_ROWS_SQL = f"WITH {NOTEBOOK_CTE} SELECT review_id, overall, reviewText, sentiment FROM notebook"
 
-__all__ = [name for name in dir() if name.endswith("_job") or name.endswith("_SQL")]
 
 
 STAGED_ROWS_SCHEMA = T.StructType(
