@@ -24,7 +24,7 @@ from reviewlab.plans.common import (
     reviews_once,
     token_list_sql,
 )
-from reviewlab.session import output_dir
+from reviewlab.session import output_dir, persist
 from reviewlab.sources import files
 from reviewlab.sources.tables import product_reviews, read_table
 
@@ -83,8 +83,12 @@ SELECT {THREE_CLASS_SQL} AS label, count(*) AS n FROM cleaned GROUP BY 1
 
 
 def cluster_balanced(spark: SparkSession, base: str, num_classes: int = 3, seed: int = CLUSTER_SEED) -> DataFrame:
-    """The cluster job's balanced set for two or three classes."""
-    labelled = labelled_reviews(spark, base, num_classes)
+    """The cluster job's balanced set for two or three classes.
+
+    The labelled set is persisted: exact sampling reads it once for its
+    key histogram and once for the rows, and the dedupe should run once.
+    """
+    labelled = persist(labelled_reviews(spark, base, num_classes))
     if num_classes == 3:
         return sampling.balance_three_class(labelled, seed)
     return sampling.balance_binary(labelled, seed)
@@ -192,7 +196,7 @@ FROM information_schema.columns WHERE table_name = 'product_reviews'
 
 def limit_rows_job(spark: SparkSession, base: str, n: int = CLUSTER_ROW_CAP, seed: int = CLUSTER_SEED) -> DataFrame:
     """Cap the cleaned labelled set at ``n`` rows (the cluster job's 8,000,000 by default)."""
-    labelled = labelled_reviews(spark, base, 3).select("review_id", "overall", "label")
+    labelled = persist(labelled_reviews(spark, base, 3).select("review_id", "overall", "label"))
     return sampling.limit_rows(labelled, n, seed)
 
 
@@ -239,7 +243,7 @@ def notebook_sample(
     ``total`` defaults to 90,000, or to the largest total every sentiment
     class can fill when the table is smaller than that.
     """
-    rows = notebook_rows(spark, base)
+    rows = persist(notebook_rows(spark, base))
     if total is None:
         total = sampling.largest_feasible_total(rows, NOTEBOOK_SAMPLE_TOTAL)
     return sampling.stratified_sample(rows, total, seed)
@@ -275,12 +279,12 @@ def split_random_job(spark: SparkSession, base: str, train: float = 0.7, seed: i
 
 
 def split_exact_job(spark: SparkSession, base: str, test: float = 0.2, seed: int = NOTEBOOK_SPLIT_SEED) -> DataFrame:
-    rows = notebook_rows(spark, base).select("review_id", "sentiment")
+    rows = persist(notebook_rows(spark, base).select("review_id", "sentiment"))
     return sampling.split_exact(rows, test, seed)
 
 
 def approx_balance_sample_job(spark: SparkSession, base: str, target: int | None = None, seed: int = CLUSTER_SEED) -> DataFrame:
-    labelled = labelled_reviews(spark, base, 3).select("review_id", "label")
+    labelled = persist(labelled_reviews(spark, base, 3).select("review_id", "label"))
     return sampling.approx_balance_sample(labelled, target, seed)
 
 
