@@ -70,18 +70,19 @@ _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Make this package importable by local-mode Python workers, once per application.
 
     Python UDFs are pickled by reference to their module, so every worker
-    must be able to import ``reviewlab``. When it was not installed on the
-    executors, the package is zipped on the Spark driver and added with
-    ``addPyFile``, which copies it to every executor.
+    must be able to import ``reviewlab``. In local mode the package is
+    zipped and added with ``addPyFile``. On a cluster it must be installed
+    on the executors or passed with ``--py-files``; nothing is shipped from
+    a machine-local folder there.
     """
     import os
     import zipfile
 
     spark = spark or SparkSession.getActiveSession()
-    if spark is None:
+    if spark is None or not _is_local(spark):
         return
     app = spark.sparkContext.applicationId
     if app in _shipped:
