@@ -210,6 +210,8 @@ def cluster_experiment_grid_job(
             errors.append((cfg.run_id, str(err)))
     if errors:
         log.warning("%d of %d configurations failed", len(errors), len(configs))
+        error_schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("error", T.StringType())])
+        spark.createDataFrame(errors, error_schema).write.mode("append").parquet(path.rstrip("/") + "-errors")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in GRID_COLUMNS])
     table = read_if_exists(spark, path)
     if table is None:
