@@ -126,3 +126,17 @@ def test_boosting_prefixes_equal_shorter_runs(spark, sf0001):
         preds = short.transform(feats.test)
         want = preds.where(F.col("label") == F.col("prediction")).count() / preds.count()
         assert got[m] == pytest.approx(want)
+
+
+def test_grid_keeps_going_after_a_failed_configuration(spark, sf0001):
+    path = tempfile.mkdtemp() + "/grid"
+    configs = [
+        cluster.ClusterRun(model="naive_bayes", params={"smoothing": 1.0}, run_id=1),
+        cluster.ClusterRun(model="no_such_model", run_id=2),
+        cluster.ClusterRun(num_classes=2, model="logistic_regression", bigrams=True, chi_k=20, run_id=3),
+    ]
+    out = cluster.cluster_experiment_grid_job(spark, sf0001, path, configs).collect()
+    assert sorted({r["run_id"] for r in out}) == [1, 3]
+    assert len(out) == 5
+    errors = spark.read.parquet(path + "-errors").collect()
+    assert [r["run_id"] for r in errors] == [2]
