@@ -39,7 +39,7 @@ REPORT_COLUMNS = [
 
 @dataclass(frozen=True)
 class ClusterRun:
-    """One cluster experiment configuration. The defaults are the reference's live run."""
+    """One cluster experiment configuration. The defaults are the standard three-class run."""
 
     num_classes: int = 3
     model: str = "logistic_regression"
@@ -53,7 +53,7 @@ class ClusterRun:
     row_cap: int = 8_000_000
     run_id: int | None = None
     # 'train' fits IDF, scaling and chi-square on the training side only;
-    # 'all' fits them on train and test together, as the original job did.
+    # 'all' fits them on train and test together, to compare with runs that fitted before splitting.
     fit_features_on: str = "train"
 
     def params_text(self) -> str:
@@ -153,7 +153,7 @@ def run_and_report(spark: SparkSession, base: str, cfg: ClusterRun, results_path
 
 
 def cluster_three_class_run_job(spark: SparkSession, base: str, results_path: str | None = None) -> DataFrame:
-    """The reference's live run: three classes, hashed unigram TF-IDF, logistic regression."""
+    """The standard run: three classes, hashed unigram TF-IDF, logistic regression (40 iterations, L2 0.3)."""
     return run_and_report(spark, base, ClusterRun(), results_path)
 
 
