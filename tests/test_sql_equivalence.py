@@ -48,3 +48,27 @@ def con(sf001):
 def test_job_matches_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), con, sql)
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    import os
+
+    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    candidates = [os.path.join(data_root, "odd"), path]
+    found = [p for p in candidates if os.path.isdir(p)]
+    if not found:
+        pytest.skip("no odd tables next to the test data")
+    return found[0]
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd, odd_con, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd), odd_con, sql)
