@@ -102,13 +102,21 @@ def ship_package(spark: SparkSession | None = None) -> None:
 ROWS_PER_PARTITION = 100_000
 
 
-def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Merge partitions so each holds about ``rows_per_partition`` rows (never splits them).
-
-    Iterative learners (boosting runs one Spark job per level of every
-    tree) pay per-task overhead on every pass; a small training set spread
-    over many near-empty partitions pays it for nothing. Large sets keep
-    their partitions.
+def right_sized(
+    df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION, min_partitions: int = 1
+) -> DataFrame:
+    """Give ``df`` about ``rows_per_partition`` rows per partition, and at least ``min_partitions``.
+
+    Iterative learners pay per-task overhead on every pass. Boosting is
+    overhead-bound on small sets (a few tiny jobs per round), so it wants
+    few partitions; forests are compute-bound (histograms over many
+    features per node), so they want at least one partition per core.
+    Large sets get one partition per ``rows_per_partition`` rows either way.
     """
-    wanted = max(1, -(-n_rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+    wanted = max(min_partitions, -(-n_rows // rows_per_partition), 1)
+    current = df.rdd.getNumPartitions()
+    if wanted < current:
+        return df.coalesce(wanted)
+    if wanted > current:
+        return df.repartition(wanted)
+    return df
