@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,3 +31,21 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     fresh = df if existing is None else df.join(existing.select(*keys).distinct(), list(keys), "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def report_lines(report: DataFrame) -> DataFrame:
+    """Run report rows as readable text lines (one ``value`` column), for a plain-text log.
+
+    ``report`` has the cluster report columns: model, params, num_classes,
+    label, n_train, n_test, recall, weighted_f1 and accuracy.
+    """
+    line = F.format_string(
+        "model=%s params=[%s] classes=%d label=%.1f train=%d test=%d recall=%.4f weighted_f1=%.4f accuracy=%.4f",
+        "model", "params", "num_classes", "label", "n_train", "n_test", "recall", "weighted_f1", "accuracy",
+    )
+    return report.select(line.alias("value"))
+
+
+def append_text_report(report: DataFrame, path: str) -> None:
+    """Append the report's text lines to a text folder."""
+    report_lines(report).coalesce(1).write.mode("append").text(path)

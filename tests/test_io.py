@@ -161,3 +161,18 @@ def test_json_readers_take_explicit_schema(spark):
         assert rows["B01"]["overall"] == 5.0 and rows["B01"]["verified"] is True
         assert rows["B02"]["overall"] is None and rows["B02"]["reviewText"] is None
     assert plain.where(F.col("unixReviewTime") == 1514764800).count() == 1
+
+
+def test_text_report_lines(spark):
+    from reviewlab.sources.results import append_text_report
+
+    schema = "model string, params string, num_classes int, label double, n_train bigint, n_test bigint, " \
+             "recall double, weighted_f1 double, accuracy double"
+    report = spark.createDataFrame([("logistic_regression", "maxIter=40", 3, 1.0, 10, 4, 0.5, 0.6, 0.7)], schema)
+    path = tempfile.mkdtemp() + "/report"
+    append_text_report(report, path)
+    append_text_report(report, path)
+    lines = [r[0] for r in spark.read.text(path).collect()]
+    assert len(lines) == 2
+    assert lines[0] == ("model=logistic_regression params=[maxIter=40] classes=3 label=1.0 train=10 test=4 "
+                        "recall=0.5000 weighted_f1=0.6000 accuracy=0.7000")
