@@ -8,7 +8,7 @@ number of documents, is one count; everything else stays distributed.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlab.functions.text import ascii_fold, filtered_tokens, ngrams
@@ -166,3 +166,50 @@ SQL_CASES = {
     "tfidf_unigram_features": (tfidf_unigram_features_job, TFIDF_UNIGRAM_FEATURES_SQL),
     "tfidf_bigram_features": (tfidf_bigram_features_job, TFIDF_BIGRAM_FEATURES_SQL),
 }
+
+
+def vocabulary_drift_job(spark: SparkSession, base: str, k: int = 20, min_docs: int = 5) -> DataFrame:
+    """Per review year, the ``k`` bag-of-words terms whose document share moved most since the year before.
+
+    share is the fraction of that year's documents using the term. Only
+    terms used by at least ``min_docs`` documents in one of the two years
+    count. Ranking per year uses a window limited to the top ``k``, which
+    Spark evaluates partly before the shuffle, so no year's whole
+    vocabulary meets in one task.
+    """
+    raw = product_reviews(spark, base, ["review_id", "overall", "reviewText", "verified", "unixReviewTime"])
+    kept = raw.where(F.col("verified") & F.col("overall").isNotNull() & F.col("reviewText").isNotNull())
+    year = F.year(F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int")))
+    folded = once_per_review(
+        kept.select("review_id", year.alias("year"), ascii_fold("reviewText").alias("folded"))
+    )
+    bags = cleaning.bag_of_words(folded, lemmas_for(spark, base), text_col="folded", fold=False)
+    docs_per_year = bags.groupBy("year").agg(F.count(F.lit(1)).alias("docs"))
+    used = bags.select("review_id", "year", F.explode(F.array_distinct("bow_tokens")).alias("term"))
+    per_year = (
+        used.groupBy("year", "term")
+        .agg(F.count(F.lit(1)).alias("n_docs"))
+        .join(F.broadcast(docs_per_year), "year")
+        .withColumn("share", F.col("n_docs") / F.col("docs"))
+    )
+    before = per_year.select(
+        (F.col("year") + 1).alias("year"), "term", F.col("share").alias("prev_share"), F.col("n_docs").alias("prev_docs")
+    )
+    years = docs_per_year.select("year")
+    prev_years = docs_per_year.select((F.col("year") + 1).alias("year"))
+    both = years.join(prev_years, "year", "left_semi")
+    change = (
+        per_year.join(before, ["year", "term"], "full_outer")
+        .join(F.broadcast(both), "year", "left_semi")
+        .fillna(0.0, ["share", "prev_share"])
+        .fillna(0, ["n_docs", "prev_docs"])
+        .where(F.greatest("n_docs", "prev_docs") >= min_docs)
+        .withColumn("change", F.col("share") - F.col("prev_share"))
+    )
+    order = Window.partitionBy("year").orderBy(F.desc(F.abs("change")), F.col("term"))
+    return (
+        change.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(F.col("year").cast("int"), F.col("rank").cast("int"), "term", "share", "prev_share", "change")
+    )
+

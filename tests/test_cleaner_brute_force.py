@@ -85,3 +85,40 @@ def test_vocabulary_tfidf_matches_rules(spark, sf001):
     got = {(r["review_id"], r["term"]): r["value"] for r in features.tfidf_vocabulary_features_job(spark, sf001).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_vocabulary_drift_matches_rules(spark, sf001):
+    import datetime
+
+    from reviewlab.plans import features
+
+    lexicon = {r[0] for r in duckdb.sql(f"SELECT lemma FROM '{sf001}/noun_lemmas.parquet'").fetchall()}
+    irregular = dict(duckdb.sql(f"SELECT form, lemma FROM '{sf001}/irregular_nouns.parquet'").fetchall())
+    rows = duckdb.sql(
+        f"SELECT DISTINCT review_id, reviewText, unixReviewTime FROM '{sf001}/product_reviews.parquet' "
+        "WHERE verified AND overall IS NOT NULL AND reviewText IS NOT NULL"
+    ).fetchall()
+    docs, used = {}, {}
+    for rid, t, ts in rows:
+        year = datetime.datetime.fromtimestamp(ts, datetime.timezone.utc).year
+        toks = _clean(t, lexicon, irregular)
+        terms = set(toks + [a + "-" + b for a, b in zip(toks, toks[1:])])
+        docs[year] = docs.get(year, 0) + 1
+        for term in terms:
+            used[(year, term)] = used.get((year, term), 0) + 1
+    want = []
+    for year in sorted(docs):
+        if year - 1 not in docs:
+            continue
+        terms = {t for (y, t) in used if y in (year, year - 1)}
+        scored = []
+        for term in terms:
+            n, p = used.get((year, term), 0), used.get((year - 1, term), 0)
+            if max(n, p) < 5:
+                continue
+            scored.append((n / docs[year] - p / docs[year - 1], term))
+        scored.sort(key=lambda x: (-abs(x[0]), x[1]))
+        want += [(year, i + 1, term, round(ch, 9)) for i, (ch, term) in enumerate(scored[:20])]
+    got = [(r["year"], r["rank"], r["term"], round(r["change"], 9))
+           for r in features.vocabulary_drift_job(spark, sf001).collect()]
+    assert sorted(got) == sorted(want)
