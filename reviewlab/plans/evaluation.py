@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewlab.operators import metrics
 from reviewlab.session import output_dir
 from reviewlab.sources.results import append_new
-from reviewlab.sources.tables import model_runs, scored_reviews
+from reviewlab.sources.tables import model_runs, read_table, scored_reviews
 
 BY = ["run_id"]
 
@@ -171,3 +171,39 @@ SQL_CASES = {
     "classification_report": (classification_report_job, CLASSIFICATION_REPORT_SQL),
     "append_run_report": (append_run_report_job, APPEND_RUN_REPORT_SQL),
 }
+
+
+def probability_calibration_job(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:
+    """Reliability of stored class probabilities: per run and confidence bin, rows, mean confidence, accuracy.
+
+    Confidence is the probability of the predicted class (the largest one);
+    bin b holds confidences in [b / bins, (b + 1) / bins), the last bin
+    closed. Rows without probabilities (one-vs-rest boosting) are left out.
+    A well calibrated run has accuracy close to mean confidence in every bin.
+    """
+    scored = read_table(spark, base, "scored_reviews", ["run_id", "review_id", "label", "prediction", "probability"])
+    rows = metrics.once_per_scored_review(scored).where(F.col("probability").isNotNull())
+    confidence = F.array_max("probability")
+    binned = rows.select(
+        "run_id",
+        F.least(F.floor(confidence * bins), F.lit(bins - 1)).cast("int").alias("bin"),
+        confidence.alias("confidence"),
+        (F.col("label") == F.col("prediction")).cast("double").alias("correct"),
+    )
+    return binned.groupBy("run_id", "bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg("correct").alias("accuracy"),
+    )
+
+
+PROBABILITY_CALIBRATION_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, review_id) run_id, review_id, label, prediction, probability
+           FROM scored_reviews WHERE probability IS NOT NULL),
+b AS (SELECT run_id, CAST(least(floor(list_max(probability) * 10), 9) AS INTEGER) AS bin,
+             list_max(probability) AS confidence, CAST(label = prediction AS DOUBLE) AS correct FROM s)
+SELECT run_id, bin, count(*) AS n, avg(confidence) AS mean_confidence, avg(correct) AS accuracy
+FROM b GROUP BY run_id, bin
+"""
+
+SQL_CASES["probability_calibration"] = (probability_calibration_job, PROBABILITY_CALIBRATION_SQL)
