@@ -138,3 +138,29 @@ def test_late_arrival_profile(spark, sf001):
     assert {c: r["n_late"] for c, r in rows.items() if r["n_late"]} == want
     assert sum(r["n"] for r in rows.values()) == src.count()
     assert all(0 <= r["late_share"] <= 1 for r in rows.values())
+
+
+def test_lowest_keys_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=6, deadline=None)
+    @given(
+        sizes=st.lists(st.integers(min_value=0, max_value=300), min_size=1, max_size=3),
+        quota=st.integers(min_value=0, max_value=350),
+        seed=st.integers(min_value=0, max_value=10**6),
+    )
+    def check(sizes, quota, seed):
+        rows = [(i * 10 + g, float(g)) for g, n in enumerate(sizes) for i in range(n)]
+        if not rows:
+            return
+        df = spark.createDataFrame(rows, "review_id long, label double")
+        got = sampling.take_lowest_keys(
+            df, F.xxhash64(F.lit(seed), "review_id"), ["label"], lambda t: {g: quota for g in t}
+        )
+        counts = _counts(got)
+        for g, n in enumerate(sizes):
+            assert counts.get(float(g), 0) == min(n, quota)
+        assert got.select("review_id").distinct().count() == got.count()
+
+    check()
