@@ -140,3 +140,13 @@ def test_grid_keeps_going_after_a_failed_configuration(spark, sf0001):
     assert len(out) == 5
     errors = spark.read.parquet(path + "-errors").collect()
     assert [r["run_id"] for r in errors] == [2]
+
+
+def test_explain_refit_table(spark, sf0001):
+    rows = notebook.notebook_explain_refit_job(spark, sf0001, k=10, min_share=0.2).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and 0 < len(rows) <= 10
+    for r in rows:
+        counts = [r["n_negative"], r["n_neutral"], r["n_positive"]]
+        if r["dropped"]:
+            assert "-" not in r["term"] and min(counts) >= 0.2 * sum(counts) > 0
+    assert len({r["accuracy_before"] for r in rows}) == 1 and len({r["accuracy_after"] for r in rows}) == 1
