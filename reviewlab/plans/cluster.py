@@ -107,8 +107,10 @@ def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
     counts_df = split_counts(cached)
     counts = {r["label"]: (int(r["n_train"]), int(r["n_test"])) for r in counts_df.collect()}
     log.info("balanced class counts (train, test) for run %s: %s", cfg.key(), counts)
-    cores = 1 if cfg.model == "gbt" else spark.sparkContext.defaultParallelism
-    split = right_sized(cached, sum(a + b for a, b in counts.values()), min_partitions=cores)
+    cores = spark.sparkContext.defaultParallelism
+    # Boosting runs a few small jobs per round, so it takes half the cores' worth of partitions.
+    wanted = max(1, cores // 2) if cfg.model == "gbt" else cores
+    split = right_sized(cached, sum(a + b for a, b in counts.values()), min_partitions=wanted)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     stages = models.hashed_tfidf_stages(cfg.num_features, cfg.min_df, cfg.bigrams, cfg.chi_k)

@@ -107,11 +107,11 @@ def right_sized(
 ) -> DataFrame:
     """Give ``df`` about ``rows_per_partition`` rows per partition, and at least ``min_partitions``.
 
-    Iterative learners pay per-task overhead on every pass. Boosting is
-    overhead-bound on small sets (a few tiny jobs per round), so it wants
-    few partitions; forests are compute-bound (histograms over many
-    features per node), so they want at least one partition per core.
-    Large sets get one partition per ``rows_per_partition`` rows either way.
+    Iterative learners pay per-task overhead on every pass. Shallow boosting
+    on small sets is overhead-bound (a few tiny jobs per round) and wants
+    few partitions; forests and deep boosting are compute-bound
+    (histograms over many features per node) and want one per core. Large
+    sets get one partition per ``rows_per_partition`` rows either way.
     """
     wanted = max(min_partitions, -(-n_rows // rows_per_partition), 1)
     current = df.rdd.getNumPartitions()
