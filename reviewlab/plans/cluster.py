@@ -111,6 +111,9 @@ def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
     # Boosting runs a few small jobs per round, so it takes half the cores' worth of partitions.
     wanted = max(1, cores // 2) if cfg.model == "gbt" else cores
     split = right_sized(cached, sum(a + b for a, b in counts.values()), min_partitions=wanted)
+    if split is not cached:
+        # Every feature fit and classifier pass reads the split; keep the resized copy too.
+        split = persist(split)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     stages = models.hashed_tfidf_stages(cfg.num_features, cfg.min_df, cfg.bigrams, cfg.chi_k)
@@ -207,6 +210,7 @@ def cluster_experiment_grid_job(
             result = fit_cluster_run(labelled[cfg.num_classes], cfg)
             report_run(result, path)
             result.cached_split.unpersist()
+            result.split.unpersist()
             result.predictions.unpersist()
         except Exception as err:
             log.error("configuration %s (%s) failed: %s", cfg.run_id, cfg.model, err)
