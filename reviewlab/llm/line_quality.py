@@ -67,21 +67,30 @@ def repeated_words(words: Column) -> Column:
 
     def phrases(w: Column) -> Column:
         return F.transform(
-            F.sequence(F.lit(0), F.size(w) - 3),
-            lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("code"), i.alias("at")),
+            F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
         )
 
-    return _let(words, lambda w: F.when(F.size(w) > 3, _let(F.array_sort(phrases(w)), covered)).otherwise(F.lit(0)))
+    def count(codes: Column) -> Column:
+        placed = F.transform(codes, lambda code, i: F.struct(code.alias("code"), i.alias("at")))
+        # Most texts repeat nothing, which is cheaper to see than to sort out.
+        return F.when(F.size(F.array_distinct(codes)) == F.size(codes), F.lit(0).cast("bigint")).otherwise(
+            _let(F.array_sort(placed), covered)
+        )
+
+    return _let(words, lambda w: F.when(F.size(w) > 3, _let(phrases(w), count)).otherwise(F.lit(0).cast("bigint")))
 
 
 def line_passes(line: Column) -> Column:
-    """Whether one line reads as text. Blank lines pass."""
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]", ""))
-    capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]", ""))
-    words = F.greatest(F.size(F.split(F.trim(line), BLANKS)), F.lit(1))
+    """Whether one line reads as text. Blank lines pass.
+
+    A line fails with more than one symbol in 30 characters, when all of its
+    letters are capitals, or when it is short and holds a phrase of web-page
+    furniture.
+    """
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE)) & (words <= 12)
-    return (symbols * 10 <= words * 2) & ~((letters >= 20) & (capitals * 2 > letters)) & ~boilerplate
+    shouted = (F.length(line) >= 20) & (F.upper(line) == line) & (F.lower(line) != line)
+    furniture = F.when(F.length(line) <= 120, F.lower(line).rlike("|".join(BOILERPLATE))).otherwise(F.lit(False))
+    return (symbols * 30 <= F.length(line)) & ~shouted & ~furniture
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
