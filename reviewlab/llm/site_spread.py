@@ -23,7 +23,7 @@ SKETCH_LOG2_BUCKETS = 12
 
 def _code(line: Column) -> Column:
     """Identity of a line without surrounding white space; null for blank lines."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -60,6 +60,7 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
         F.col("doc_id"),
         F.explode(F.filter(F.transform(F.split("text", "\n"), _code), lambda c: c.isNotNull())).alias("line"),
     )
+    coded = written(coded, "lines-by-site")
     spread = written(widespread_lines(coded, min_sites), "widespread-lines")
     gone = (
         coded.join(spread.select("line", "owner"), "line")
