@@ -194,7 +194,7 @@ def _evaluate(docs: pa.Table, replies: pa.Table) -> pa.Table:
         [
             part("document", len(size), row=number(rows), doc_id=docs["doc_id"].combine_chunks(), held_out=docs["held_out"].combine_chunks(),
                  n_tokens=number(size), n_known=number(np.bincount(doc, word > 0, len(size))), a=sums(np.log10(share)), b=sums(base)),
-            part("context", len(first), key=number(first), a=pa.array(lost), b=pa.array(followers)),
+            part("context", len(first), key=number(first), a=pa.array(lost, pa.float64()), b=pa.array(followers, pa.float64())),
             part("backoff", len(needs), key=number(before[needs]), row=number(rows[doc[needs]]), a=pa.array(times.astype(float))),
         ]
     )

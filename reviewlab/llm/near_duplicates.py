@@ -134,6 +134,21 @@ def _pairs(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
+def _open_tables(halves: DataFrame, labels: DataFrame, parts: int) -> DataFrame | None:
+    """The rows (key, node, label, weight) of all tables that hold more than one class; None if there are none."""
+    now = halves.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    each = now.select("node", "label", "weight", F.explode(F.concat("first", "second")).alias("half"))
+    mixed = each.groupBy("half").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    left = each.join(mixed.select("half"), "half").checkpoint()
+    first = left.where(F.col("half.place") < parts).withColumnRenamed("half", "p")
+    second = left.where(F.col("half.place") >= parts).groupBy("node").agg(F.collect_list("half").alias("others"))
+    tables = first.join(second, "node").select("node", "label", "weight", F.explode("others").alias("q"), "p")
+    tables = tables.select(F.xxhash64("p", "q").alias("key"), "node", "label", "weight")
+    spans = tables.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    tables = tables.join(spans.select("key"), "key").checkpoint()
+    return None if tables.isEmpty() else tables
+
+
 def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     """One row per document: (doc_id, n_shingles, component_id, kept).
 
@@ -163,13 +178,14 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     nodes = written(nodes, "near-duplicates-nodes")
 
     part_rows = nodes.select("node", F.posexplode("parts").alias("place", "part"))
-    shared = part_rows.groupBy("place", "part").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = part_rows.groupBy("place", "part").agg(F.count("*").alias("n")).where("n > 1")
     halves = (
         part_rows.join(shared, ["place", "part"])
         .groupBy("node")
-        .agg(F.collect_list(F.struct("place", "part")).alias("kept"))
+        .agg(F.collect_list(F.struct("place", "part")).alias("kept"), F.sum("n").alias("weight"))
         .select(
             "node",
+            "weight",
             F.filter("kept", lambda p: p["place"] < parts).alias("first"),
             F.filter("kept", lambda p: p["place"] >= parts).alias("second"),
         )
@@ -182,6 +198,7 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     # Step 1: tables on the diagonal, every document against the first one of its table.
     diagonal = halves.select(
         "node",
+        "weight",
         F.explode(
             F.expr(
                 "filter(transform(first, p -> struct(p.place, p.part, "
@@ -189,34 +206,31 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
             )
         ).alias("key"),
     )
-    leaders = diagonal.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    pairs = diagonal.join(leaders, "key").where("node <> leader").select(*_pairs("node", "leader")).distinct()
+    leaders = diagonal.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"), F.count("*").alias("n"))
+    pairs = diagonal.join(leaders.where("n > 1"), "key").where("node <> leader").select(*_pairs("node", "leader")).distinct()
     labels = connected(_similar(pairs, sets))
 
     # Steps 2 and 3: all tables, built from the parts that still span several classes.
-    for everyone in (False, True):
-        now = halves.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        each = now.select("node", "label", F.explode(F.concat("first", "second")).alias("half"))
-        mixed = each.groupBy("half").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").checkpoint()
-        if mixed.isEmpty():
+    everyone = False
+    while True:
+        tables = _open_tables(halves, labels, parts)
+        if tables is None:
             break
-        left = each.join(mixed.select("half"), "half").select("node", "label", "half")
-        first = left.where(F.col("half.place") < parts).withColumnRenamed("half", "p")
-        second = left.where(F.col("half.place") >= parts).groupBy("node").agg(F.collect_list("half").alias("others"))
-        tables = first.join(second, "node").select("node", "label", F.explode("others").alias("q"), "p")
-        tables = tables.select(F.struct("p", "q").alias("key"), "node", "label")
-        spans = tables.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        tables = tables.join(spans.select("key"), "key")
         if everyone:
             other = tables.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
             pairs = tables.join(other, "key").where("label < other_label")
         else:
-            one_each = tables.groupBy("key", "label").agg(F.min("node").alias("node"))
-            lead = one_each.groupBy("key").agg(F.min(F.struct("label", "node")).alias("lead"))
-            pairs = one_each.join(lead, "key").where("label <> lead.label").withColumn("other", F.col("lead.node"))
+            one_each = tables.groupBy("key", "label").agg(F.max(F.struct("weight", "node")).alias("best"))
+            lead = one_each.groupBy("key").agg(F.max(F.struct("best", "label")).alias("lead"))
+            pairs = one_each.join(lead, "key").where("label <> lead.label")
+            pairs = pairs.select(F.col("best.node").alias("node"), F.col("lead.best.node").alias("other"))
         links = _similar(pairs.select(*_pairs("node", "other")).distinct(), sets).checkpoint()
-        if not links.isEmpty():
+        found = not links.isEmpty()
+        if found:
             labels = connected(links, labels)
+        if everyone:
+            break
+        everyone = not found
 
     classes = nodes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("label", "node").alias("component_id"))
     found = signed.drop("parts").join(classes, ["set_a", "set_b"], "left")
