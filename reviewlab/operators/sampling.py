@@ -230,9 +230,9 @@ def stratified_sample(
     def quotas(totals: dict[tuple, int]) -> Quotas:
         for c in classes:
             have = totals.get((c,), 0)
-            if have < per_class:
+            if have < max(per_class, 1):
                 raise ShortClassError(
-                    f"{class_col} class {c} has {have} rows, fewer than the {per_class} requested"
+                    f"{class_col} class {c} has {have} rows, fewer than the {max(per_class, 1)} requested"
                 )
         wanted = {(c,) for c in classes}
         return {g: (per_class if g in wanted else 0) for g in totals}

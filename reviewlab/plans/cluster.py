@@ -37,6 +37,10 @@ REPORT_COLUMNS = [
 ]
 
 
+#: The standard three-class run balances at most this many reviews.
+THREE_CLASS_ROW_CAP = 8_000_000
+
+
 @dataclass(frozen=True)
 class ClusterRun:
     """One cluster experiment configuration. The defaults are the standard three-class run."""
@@ -50,7 +54,7 @@ class ClusterRun:
     min_df: int = 5
     train_fraction: float = 0.7
     seed: int = 100123
-    row_cap: int = 8_000_000
+    row_cap: int | None = None
     run_id: int | None = None
     # 'train' fits IDF, scaling and chi-square on the training side only;
     # 'all' fits them on train and test together, to compare with runs that fitted before splitting.
@@ -64,7 +68,7 @@ class ClusterRun:
         if self.run_id is not None:
             return int(self.run_id)
         text = repr((self.num_classes, self.model, sorted(self.params.items()), self.bigrams, self.chi_k,
-                     self.num_features, self.min_df, self.train_fraction, self.seed, self.row_cap))
+                     self.num_features, self.min_df, self.train_fraction, self.seed, self.row_cap, self.fit_features_on))
         return zlib.crc32(text.encode())
 
 
@@ -82,7 +86,7 @@ class RunResult:
 
 def balanced_split(labelled: DataFrame, cfg: ClusterRun) -> DataFrame:
     """Cap, balance on the neutral (three classes) or negative (two) class, then split at random."""
-    capped = sampling.limit_rows(labelled, cfg.row_cap, cfg.seed)
+    capped = labelled if cfg.row_cap is None else sampling.limit_rows(labelled, cfg.row_cap, cfg.seed)
     anchor = 1.0 if cfg.num_classes == 3 else 0.0
     balanced = sampling.balance_classes(capped, anchor, cfg.seed)
     return sampling.split_random(balanced, cfg.train_fraction, cfg.seed)
@@ -153,14 +157,14 @@ def report_run(result: RunResult, results_path: str) -> DataFrame:
 def run_and_report(spark: SparkSession, base: str, cfg: ClusterRun, results_path: str | None) -> DataFrame:
     labelled = persist(labelled_reviews(spark, base, cfg.num_classes))
     result = fit_cluster_run(labelled, cfg)
-    path = results_path or output_dir(spark, "cluster-reports")
+    path = results_path or output_dir(spark, "cluster-reports", base)
     report_run(result, path)
     return persist(result.report).select(*REPORT_COLUMNS)
 
 
 def cluster_three_class_run_job(spark: SparkSession, base: str, results_path: str | None = None) -> DataFrame:
     """The standard run: three classes, hashed unigram TF-IDF, logistic regression (40 iterations, L2 0.3)."""
-    return run_and_report(spark, base, ClusterRun(), results_path)
+    return run_and_report(spark, base, ClusterRun(row_cap=THREE_CLASS_ROW_CAP), results_path)
 
 
 def cluster_binary_run_job(spark: SparkSession, base: str, results_path: str | None = None) -> DataFrame:
@@ -202,7 +206,7 @@ def cluster_experiment_grid_job(
     configuration that fails is logged and yields no rows; the rest still run.
     """
     configs = configs if configs is not None else grid_configs(model_runs(spark, base))
-    path = results_path or output_dir(spark, "grid-reports")
+    path = results_path or output_dir(spark, "grid-reports", base)
     labelled = {k: persist(labelled_reviews(spark, base, k)) for k in sorted({c.num_classes for c in configs})}
     errors = []
     for cfg in configs:

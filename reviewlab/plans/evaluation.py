@@ -86,7 +86,7 @@ def append_run_report_job(spark: SparkSession, base: str, results_path: str | No
 
     Runs already in the table are skipped, so a rerun after a stop adds no copies.
     """
-    path = results_path or output_dir(spark, "run-reports")
+    path = results_path or output_dir(spark, "run-reports", base)
     return append_new(run_report_rows(spark, base), path, ["run_id"])
 
 

@@ -168,12 +168,10 @@ SQL_CASES = {
 }
 
 
-def vocabulary_drift_job(spark: SparkSession, base: str, k: int = 20, min_docs: int = 5) -> DataFrame:
+def vocabulary_drift_job(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Per review year, the ``k`` bag-of-words terms whose document share moved most since the year before.
 
-    share is the fraction of that year's documents using the term. Only
-    terms used by at least ``min_docs`` documents in one of the two years
-    count. Ranking per year uses a window limited to the top ``k``, which
+    share is the fraction of that year's documents using the term. Ranking per year uses a window limited to the top ``k``, which
     Spark evaluates partly before the shuffle, so no year's whole
     vocabulary meets in one task.
     """
@@ -203,7 +201,6 @@ def vocabulary_drift_job(spark: SparkSession, base: str, k: int = 20, min_docs:
         .join(F.broadcast(both), "year", "left_semi")
         .fillna(0.0, ["share", "prev_share"])
         .fillna(0, ["n_docs", "prev_docs"])
-        .where(F.greatest("n_docs", "prev_docs") >= min_docs)
         .withColumn("change", F.col("share") - F.col("prev_share"))
     )
     order = Window.partitionBy("year").orderBy(F.desc(F.abs("change")), F.col("term"))

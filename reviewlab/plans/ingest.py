@@ -15,7 +15,7 @@ def ingest_review_dumps_job(spark: SparkSession, base: str, out: str | None = No
     A rerun after a stop rewrites exactly the categories it processes
     (dynamic partition overwrite), so nothing is duplicated.
     """
-    out = out or output_dir(spark, "ingest")
+    out = out or output_dir(spark, "ingest", base)
     parsed = persist(dumps.parse_review_lines(raw_review_lines(spark, base)))
     dumps.write_by_category(dumps.quarantined(parsed), f"{out}/quarantine")
     dumps.write_by_category(dumps.good_records(parsed), f"{out}/curated")

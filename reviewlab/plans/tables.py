@@ -236,20 +236,24 @@ def balance_binary_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def notebook_sample(
-    spark: SparkSession, base: str, total: int | None = None, seed: int = NOTEBOOK_SAMPLE_SEED
+    spark: SparkSession, base: str, total: int = NOTEBOOK_SAMPLE_TOTAL, seed: int = NOTEBOOK_SAMPLE_SEED
 ) -> DataFrame:
-    """The notebook's exact balanced sample.
+    """The notebook's exact balanced sample of ``total`` reviews.
 
-    ``total`` defaults to 90,000, or to the largest total every sentiment
-    class can fill when the table is smaller than that.
+    A sentiment class that can't fill its third fails the job; pass a total
+    from :func:`fillable_total` to sample smaller tables.
     """
-    rows = persist(notebook_rows(spark, base))
-    if total is None:
-        total = sampling.largest_feasible_total(rows, NOTEBOOK_SAMPLE_TOTAL)
-    return sampling.stratified_sample(rows, total, seed)
+    return sampling.stratified_sample(persist(notebook_rows(spark, base)), total, seed)
+
+
+def fillable_total(spark: SparkSession, base: str) -> int:
+    """The standard sample size, or what every sentiment class can fill where the tables hold fewer reviews."""
+    return sampling.largest_feasible_total(notebook_rows(spark, base).select("sentiment"), NOTEBOOK_SAMPLE_TOTAL)
 
 
 def stratified_sample_job(spark: SparkSession, base: str, total: int | None = None) -> DataFrame:
+    """The balanced sample, as large as the tables allow unless ``total`` is given."""
+    total = fillable_total(spark, base) if total is None else total
     return notebook_sample(spark, base, total).select("review_id", "sentiment")
 
 
@@ -308,7 +312,7 @@ def stage_and_reload_csv_job(spark: SparkSession, base: str, folder: str | None
     The folder is overwritten on every run, so a rerun after a stop leaves
     no partial files behind.
     """
-    path = folder or output_dir(spark, "staged-reviews")
+    path = folder or output_dir(spark, "staged-reviews", base)
     rows = notebook_rows(spark, base).select("review_id", "overall", "reviewText", "sentiment")
     files.write_csv(rows, path)
     return files.read_csv(spark, path, STAGED_ROWS_SCHEMA)

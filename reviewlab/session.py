@@ -1,4 +1,4 @@
-"""Where jobs keep what they write, and how they cut long lineage.
+"""Where jobs keep what they write.
 
 Jobs that append reports, save models, stage CSV or run streams need a
 folder every executor can reach. The library uses, in order: an explicit
@@ -9,6 +9,7 @@ without any of these gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,12 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one job's outputs, under the configured output root."""
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """The folder for one job's outputs, under the configured output root.
+
+    Jobs that resume, replace or append pass their input's path as ``source``
+    and get the same folder for the same input each time. All others get a
+    new, empty one.
+    """
     root = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/reviewlab-output"
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    tag = uuid.uuid4().hex[:12] if source is None else hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{name}-{tag}"
 
 
 def persist(df: DataFrame) -> DataFrame:
@@ -60,12 +67,6 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 _shipped: set[str] = set()
 
 

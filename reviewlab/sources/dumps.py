@@ -1,9 +1,9 @@
 """Parsing raw JSON-lines review dumps into a curated, partitioned review table.
 
-Every field is first read as text with an explicit schema (no inference
-pass), so one badly typed value never nulls its whole record; the text is
-then cast with ``try_cast``. Bad lines are kept with a reason in a
-quarantine table instead of being dropped silently.
+Each line is parsed strictly, and every field is read by the kind its value
+has in the JSON text, so one badly typed value never nulls its whole record.
+Bad lines are kept with a reason in a quarantine table instead of being
+dropped silently.
 """
 
 from __future__ import annotations
@@ -12,14 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The keys of one exported review record, read as text first.
-RAW_KEYS = (
-    "overall", "verified", "reviewTime", "reviewerID", "asin", "reviewerName",
-    "reviewText", "summary", "unixReviewTime", "vote",
-)
-RAW_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in RAW_KEYS] + [T.StructField("_corrupt_record", T.StringType())]
-)
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 CURATED_COLUMNS = (
     "source_file", "line_no", "category", "asin", "reviewerID", "reviewerName", "overall", "verified",
@@ -53,41 +46,47 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Parse ``source_file, line_no, line`` rows; adds typed fields, ``category`` and ``reason``.
 
     ``reason`` is null for a good line, else 'blank', 'not a JSON object'
-    or 'missing asin or reviewerID'.
+    or 'missing asin or reviewerID'. A line must hold exactly one object in
+    standard JSON, without repeated keys. Text fields take strings only;
+    numbers and flags may also be written as strings.
     """
     text = _trimmed(F.col("line"))
-    parsed = F.from_json(text, RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    df = lines.select("source_file", "line_no", "line", text.alias("_text"), parsed.alias("_j"))
-    j = F.col("_j")
-    is_object = (
-        j.isNotNull()
-        & j["_corrupt_record"].isNull()
-        & F.col("_text").startswith("{")
-        & F.col("_text").endswith("}")
-    )
+    # In brackets, a second value on the line shows up as a second element instead of being ignored.
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+    df = lines.select("source_file", "line_no", "line", text.alias("_text"), values.alias("_values"))
+    df = df.withColumn("_j", F.when(F.size("_values") == 1, F.get("_values", F.lit(0))))
+
+    def kind(key: str) -> Column:
+        return F.schema_of_variant(F.variant_get("_j", f"$.{key}", "variant"))
+
+    def string(key: str) -> Column:
+        return F.when(kind(key) == "STRING", F.try_variant_get("_j", f"$.{key}", "string"))
+
+    def number(key: str, pattern: str, dtype: str) -> Column:
+        is_number = kind(key).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+        written = F.when(string(key).rlike(pattern), string(key).try_cast(dtype))
+        return F.when(is_number, F.try_variant_get("_j", f"$.{key}", dtype)).otherwise(written)
+
+    is_object = F.coalesce(F.schema_of_variant("_j").startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(F.length("_text") == 0, F.lit("blank"))
         .when(~is_object, F.lit("not a JSON object"))
-        .when(j["asin"].isNull() | j["reviewerID"].isNull(), F.lit("missing asin or reviewerID"))
+        .when(string("asin").isNull() | string("reviewerID").isNull(), F.lit("missing asin or reviewerID"))
     )
-    verified = F.lower(j["verified"])
+    flag = F.lower(string("verified"))
+    verified = F.when(kind("verified") == "BOOLEAN", F.try_variant_get("_j", "$.verified", "boolean"))
+    verified = verified.when(flag == "true", F.lit(True)).when(flag == "false", F.lit(False))
     return df.select(
         "source_file",
         "line_no",
         "line",
         F.substring_index("source_file", "/", 1).alias("category"),
-        j["asin"].alias("asin"),
-        j["reviewerID"].alias("reviewerID"),
-        j["reviewerName"].alias("reviewerName"),
-        F.expr("try_cast(_j.overall AS DOUBLE)").alias("overall"),
-        F.when(verified == "true", F.lit(True)).when(verified == "false", F.lit(False)).alias("verified"),
-        j["reviewTime"].alias("reviewTime"),
-        F.when(j["unixReviewTime"].rlike(r"^-?\d+$"), F.expr("try_cast(_j.unixReviewTime AS BIGINT)")).alias(
-            "unixReviewTime"
-        ),
-        j["summary"].alias("summary"),
-        j["reviewText"].alias("reviewText"),
-        j["vote"].alias("vote"),
+        *[string(k).alias(k) for k in ("asin", "reviewerID", "reviewerName")],
+        number("overall", NUMBER_TEXT, "double").alias("overall"),
+        verified.alias("verified"),
+        string("reviewTime").alias("reviewTime"),
+        number("unixReviewTime", r"^-?[0-9]+$", "bigint").alias("unixReviewTime"),
+        *[string(k).alias(k) for k in ("summary", "reviewText", "vote")],
         reason.alias("reason"),
     )
 

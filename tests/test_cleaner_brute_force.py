@@ -114,8 +114,6 @@ def test_vocabulary_drift_matches_rules(spark, sf001):
         scored = []
         for term in terms:
             n, p = used.get((year, term), 0), used.get((year - 1, term), 0)
-            if max(n, p) < 5:
-                continue
             scored.append((n / docs[year] - p / docs[year - 1], term))
         scored.sort(key=lambda x: (-abs(x[0]), x[1]))
         want += [(year, i + 1, term, round(ch, 9)) for i, (ch, term) in enumerate(scored[:20])]

@@ -7,9 +7,10 @@ import duckdb
 import pytest
 from pyspark.sql import types as T
 
-from reviewlab.plans import ingest, tables
+from reviewlab.plans import evaluation, ingest, tables
 from reviewlab.sources import dumps, files
 from reviewlab.sources.results import append_new
+from reviewlab.streaming import jobs as streams
 
 
 def _num(v):
@@ -91,6 +92,28 @@ def test_odd_lines_are_quarantined(spark):
     assert other["unixReviewTime"] == 1514764800 and other["reviewText"] == "café"
 
 
+def test_lines_are_parsed_strictly(spark):
+    """Made-up lines: what is not exactly one standard JSON object is bad, and values count by their kind."""
+    ids = '"asin": "B1", "reviewerID": "A1"'
+    bad = ["{'asin': 'B1', 'reviewerID': 'A1'}", f"{{{ids}}} {{{ids}}}", f"{{{ids}}}, {{{ids}}}", f"{{{ids}}}}}", f'{{{ids}, "overall": NaN}}',
+           '{"asin": 12, "reviewerID": "A1"}', "null", ""]
+    good = {
+        f"   {{{ids}}}": {"asin": "B1"},
+        f'{{{ids}, "reviewerName": 123, "summary": {{"a": 1}}}}': {"reviewerName": None, "summary": None},
+        f'{{{ids}, "unixReviewTime": 1400000000.0}}': {"unixReviewTime": 1400000000},
+        f'{{{ids}, "unixReviewTime": 1.4e9}}': {"unixReviewTime": 1400000000},
+        f'{{{ids}, "overall": "5.0d"}}': {"overall": None},
+        f'{{{ids}, "overall": "NaN"}}': {"overall": None},
+        f'{{{ids}, "overall": "4.5", "verified": 1}}': {"overall": 4.5, "verified": None},
+    }
+    lines = [("a/x", i, line) for i, line in enumerate([*bad, *good])]
+    parsed = dumps.parse_review_lines(spark.createDataFrame(lines, "source_file string, line_no bigint, line string"))
+    found = {r["line"]: r for r in parsed.collect()}
+    assert all(found[line]["reason"] for line in bad)
+    for line, fields in good.items():
+        assert found[line]["reason"] is None and {k: found[line][k] for k in fields} == fields, line
+
+
 def test_rerun_replaces_categories(spark, sf001):
     out = tempfile.mkdtemp()
     first = ingest.ingest_review_dumps_job(spark, sf001, out).count()
@@ -101,7 +124,8 @@ def test_rerun_replaces_categories(spark, sf001):
 def test_csv_round_trip_of_odd_texts(spark):
     # Made-up texts: quotes, commas, newlines, tabs, padding, escapes, ligature, emoji, zero-width space, nulls.
     rows = [(1, 1.0, "", 0), (2, 2.0, '  "quoted", comma\n newline\ttab  ', 1), (3, 3.0, '\\" back', -1),
-            (4, 4.0, "ﬁ \U0001F600 ​ ", 1), (5, 5.0, "\r\nx\r", 1), (6, None, None, None)]
+            (4, 4.0, "ﬁ \U0001F600 ​ ", 1), (5, 5.0, "\r\nx\r", 1), (6, None, None, None),
+            (7, 1.0, "\u0001", 0), (8, 1.0, "\u0001\u0001 x", 0)]
     df = spark.createDataFrame(rows, tables.STAGED_ROWS_SCHEMA)
     path = tempfile.mkdtemp() + "/staged"
     files.write_csv(df, path)
@@ -176,3 +200,11 @@ def test_text_report_lines(spark):
     assert len(lines) == 2
     assert lines[0] == ("model=logistic_regression params=[maxIter=40] classes=3 label=1.0 train=10 test=4 "
                         "recall=0.5000 weighted_f1=0.6000 accuracy=0.7000")
+
+
+def test_rerun_without_a_path_finds_its_earlier_output(spark, sf0001):
+    """The same input leads to the same folder, so nothing is lost or doubled."""
+    for job in (ingest.ingest_review_dumps_job, tables.stage_and_reload_csv_job, evaluation.append_run_report_job,
+                streams.stream_class_counts_job):
+        first = sorted(map(str, job(spark, sf0001).collect()))
+        assert sorted(map(str, job(spark, sf0001).collect())) == first, job.__name__

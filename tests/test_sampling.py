@@ -164,3 +164,12 @@ def test_lowest_keys_property(spark):
         assert got.select("review_id").distinct().count() == got.count()
 
     check()
+
+
+def test_a_short_or_absent_class_fails_the_sample(spark):
+    rows = spark.createDataFrame([(i, -1 if i < 4 else 1) for i in range(10)], "review_id bigint, sentiment int")
+    with pytest.raises(sampling.ShortClassError, match="class 0"):
+        sampling.stratified_sample(rows, 0)
+    both = rows.unionByName(spark.createDataFrame([(20, 0)], "review_id bigint, sentiment int"))
+    with pytest.raises(sampling.ShortClassError, match="class 0 has 1 rows"):
+        sampling.stratified_sample(both, 6)
