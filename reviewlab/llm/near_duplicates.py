@@ -11,11 +11,18 @@ Two documents can share a table only if each of its two parts is shared.
 Parts that a single document has are dropped before any pair of parts is
 formed, which leaves most documents of a corpus without a single table row.
 
-Candidates are verified on the full shingle sets in three steps: against the
-first document of each table on the diagonal; then between one document of
-each class found so far; last, between all documents of different classes
-that still share a table. Large groups collapse in the first step, which
-takes one comparison per document and table, and no link is left untested.
+Candidates are verified on the full shingle sets. First, each document is
+compared with the most central one of every table on the diagonal, the one
+whose parts most others share, which collapses large groups of copies. Then
+the classes found so far are compared through all tables, one document for
+each, until that links nothing more. Last come all remaining pairs.
+
+For these, every document knows its centre, the most central document that
+it shares a part with, and what it has in common with it. Two documents with
+the same centre that share no shingle outside of it have at most the smaller
+of their common parts in common, so only pairs that share such a shingle, or
+are small enough, can be similar. Documents with different centres meet in
+the tables. So no link is left out, and no group is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -134,21 +141,49 @@ def _pairs(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _open_tables(halves: DataFrame, labels: DataFrame, parts: int) -> DataFrame | None:
-    """The rows (key, node, label, weight) of all tables that hold more than one class; None if there are none."""
-    now = halves.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    each = now.select("node", "label", "weight", F.explode(F.concat("first", "second")).alias("half"))
-    mixed = each.groupBy("half").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+def _centres(halves: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per node its centre: (node, centre, size, common, extra); ``extra`` is what the centre doesn't have."""
+    each = halves.select("node", "weight", F.explode(F.concat("first", "second")).alias("half"))
+    lead = each.groupBy("half").agg(F.max(F.struct("weight", "node")).alias("lead"))
+    centre = each.join(lead, "half").groupBy("node").agg(F.max("lead").alias("lead")).select("node", F.col("lead.node").alias("centre"))
+    of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("central"))
+    return centre.join(sets, "node").join(of_centre, "centre").select(
+        "node", "centre", F.size("shingles").alias("size"), F.size(F.array_intersect("shingles", "central")).alias("common"),
+        F.array_except("shingles", "central").alias("extra"),
+    )
+
+
+def _open_tables(halves: DataFrame, labels: DataFrame, centres: DataFrame, parts: int) -> DataFrame | None:
+    """The rows (key, node, label, weight, centre) of all tables in which classes with different centres meet."""
+    several = (F.min("label") < F.max("label")) & (F.min("centre") < F.max("centre"))
+    now = halves.join(centres.select("node", "centre"), "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    each = now.select("node", "label", "weight", "centre", F.explode(F.concat("first", "second")).alias("half"))
+    mixed = each.groupBy("half").agg(several.alias("several")).where("several")
     left = each.join(mixed.select("half"), "half").checkpoint()
     first = left.where(F.col("half.place") < parts).withColumnRenamed("half", "p")
-    second = left.where(F.col("half.place") >= parts).groupBy("node").agg(F.collect_list("half").alias("others"))
-    tables = first.join(second, "node").select("node", "label", "weight", F.explode("others").alias("q"), "p")
-    tables = tables.select(F.xxhash64("p", "q").alias("key"), "node", "label", "weight")
-    spans = tables.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    second = left.where(F.col("half.place") >= parts).groupBy("node").agg(F.collect_list("half").alias("others")).distinct()
+    tables = first.join(second, "node").select("node", "label", "weight", "centre", F.explode("others").alias("q"), "p")
+    tables = tables.select(F.xxhash64("p", "q").alias("key"), "node", "label", "weight", "centre")
+    spans = tables.groupBy("key").agg(several.alias("several")).where("several")
     tables = tables.join(spans.select("key"), "key").checkpoint()
     return None if tables.isEmpty() else tables
 
 
+def _pairs_around_centres(centres: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs of different classes with one centre that can still be similar: (node, other)."""
+    own = centres.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    other = own.select("centre", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common")])
+    extra = own.select("centre", "node", "label", F.explode("extra").alias("shingle"))
+    several = extra.groupBy("centre", "shingle").agg((F.min("label") < F.max("label")).alias("several")).where("several")
+    extra = extra.join(several.drop("several"), ["centre", "shingle"])
+    other_extra = extra.select("centre", "shingle", F.col("node").alias("other_node"), F.col("label").alias("other_label"))
+    sharing = extra.join(other_extra, ["centre", "shingle"]).where("label < other_label")
+    # With at most m shingles in common, m / (size + other_size - m) has to reach the threshold.
+    bound = F.least("common", "other_common") * (100 + SIMILARITY_PERCENT)
+    small = own.join(other, "centre").where((F.col("label") < F.col("other_label")) & (bound >= (F.col("size") + F.col("other_size")) * SIMILARITY_PERCENT))
+    return sharing.select("node", F.col("other_node").alias("other")).union(small.select("node", F.col("other_node").alias("other")))
+
+
 def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     """One row per document: (doc_id, n_shingles, component_id, kept).
 
@@ -210,27 +245,27 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     pairs = diagonal.join(leaders.where("n > 1"), "key").where("node <> leader").select(*_pairs("node", "leader")).distinct()
     labels = connected(_similar(pairs, sets))
 
-    # Steps 2 and 3: all tables, built from the parts that still span several classes.
+    # All tables, for documents with different centres: class by class while that finds links, then every pair.
+    centres = written(_centres(halves, sets), "near-duplicates-centres")
     everyone = False
-    while True:
-        tables = _open_tables(halves, labels, parts)
+    while not everyone:
+        tables = _open_tables(halves, labels, centres, parts)
         if tables is None:
             break
+        one_each = tables.groupBy("key", "label").agg(F.max(F.struct("weight", "node")).alias("best"))
+        lead = one_each.groupBy("key").agg(F.max(F.struct("best", "label")).alias("lead"))
+        pairs = one_each.join(lead, "key").where("label <> lead.label")
+        links = _similar(pairs.select(*_pairs("best.node", "lead.best.node")).distinct(), sets).checkpoint()
+        everyone = links.isEmpty()
         if everyone:
-            other = tables.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-            pairs = tables.join(other, "key").where("label < other_label")
-        else:
-            one_each = tables.groupBy("key", "label").agg(F.max(F.struct("weight", "node")).alias("best"))
-            lead = one_each.groupBy("key").agg(F.max(F.struct("best", "label")).alias("lead"))
-            pairs = one_each.join(lead, "key").where("label <> lead.label")
-            pairs = pairs.select(F.col("best.node").alias("node"), F.col("lead.best.node").alias("other"))
-        links = _similar(pairs.select(*_pairs("node", "other")).distinct(), sets).checkpoint()
-        found = not links.isEmpty()
-        if found:
+            other = tables.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"), F.col("centre").alias("other_centre"))
+            pairs = tables.join(other, "key").where("label < other_label and centre <> other_centre")
+            links = _similar(pairs.select(*_pairs("node", "other")).distinct(), sets).checkpoint()
+        if not links.isEmpty():
             labels = connected(links, labels)
-        if everyone:
-            break
-        everyone = not found
+    links = _similar(_pairs_around_centres(centres, labels).select(*_pairs("node", "other")).distinct(), sets).checkpoint()
+    if not links.isEmpty():
+        labels = connected(links, labels)
 
     classes = nodes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("label", "node").alias("component_id"))
     found = signed.drop("parts").join(classes, ["set_a", "set_b"], "left")
