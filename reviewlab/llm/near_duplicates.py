@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.llm.storage import written
@@ -173,14 +173,20 @@ def _pairs_around_centres(centres: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs of different classes with one centre that can still be similar: (node, other)."""
     own = centres.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     other = own.select("centre", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common")])
-    extra = own.select("centre", "node", "label", F.explode("extra").alias("shingle"))
+    extra = own.select("centre", "node", "label", "size", "common", F.explode("extra").alias("shingle"))
     several = extra.groupBy("centre", "shingle").agg((F.min("label") < F.max("label")).alias("several")).where("several")
     extra = extra.join(several.drop("several"), ["centre", "shingle"])
-    other_extra = extra.select("centre", "shingle", F.col("node").alias("other_node"), F.col("label").alias("other_label"))
-    sharing = extra.join(other_extra, ["centre", "shingle"]).where("label < other_label")
-    # With at most m shingles in common, m / (size + other_size - m) has to reach the threshold.
-    bound = F.least("common", "other_common") * (100 + SIMILARITY_PERCENT)
-    small = own.join(other, "centre").where((F.col("label") < F.col("other_label")) & (bound >= (F.col("size") + F.col("other_size")) * SIMILARITY_PERCENT))
+    other_extra = extra.select("centre", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common")])
+
+    def reachable(shared: Column) -> Column:
+        # With at most m shingles shared, m / (size + other_size - m) has to reach the threshold.
+        enough = shared * (100 + SIMILARITY_PERCENT) >= (F.col("size") + F.col("other_size")) * SIMILARITY_PERCENT
+        return (F.col("label") < F.col("other_label")) & enough
+
+    inside = F.least("common", "other_common")
+    outside = F.least(F.col("size") - F.col("common"), F.col("other_size") - F.col("other_common"))
+    sharing = extra.join(other_extra, ["centre", "shingle"]).where(reachable(inside + outside))
+    small = own.join(other, "centre").where(reachable(inside))
     return sharing.select("node", F.col("other_node").alias("other")).union(small.select("node", F.col("other_node").alias("other")))
 
 
