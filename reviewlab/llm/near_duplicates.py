@@ -5,7 +5,7 @@ three quarters of their union. Comparing through ``n x n`` hash tables needs
 only ``2n`` key parts per document: every table key is a pair of a part from
 the first collection and one from the second. So a link is missed only when
 either collection fails completely: with 20 parts of 4 minhashes a link at
-exactly 0.75 is missed once in a thousand, and one at 0.8 once in 50,000.
+exactly 0.75 is missed once in a thousand, and one at 0.8 once in 20,000.
 
 Two documents can share a table only if each of its two parts is shared.
 Parts that a single document has are dropped before any pair of parts is
