@@ -118,7 +118,7 @@ def test_features_fitted_on_all_rows(spark, sf0001):
 def test_boosting_prefixes_equal_shorter_runs(spark, sf0001):
     from reviewlab.operators import boosting
 
-    feats = notebook.featurise(notebook.notebook_data(spark, sf0001), max_df=0.5)
+    feats = notebook.featurise(notebook.notebook_data(spark, sf0001, notebook.fillable_total(spark, sf0001)), max_df=0.5)
     long_model = notebook.one_vs_rest_boosting(12).fit(feats.train)
     got = boosting.prefix_accuracy(long_model, feats.test, [5, 12])
     for m in (5, 12):
