@@ -153,20 +153,34 @@ def _centres(halves: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _open_tables(halves: DataFrame, labels: DataFrame, centres: DataFrame, parts: int) -> DataFrame | None:
+def _several() -> Column:
+    """Whether a group of rows holds both different classes and different centres."""
+    return (F.min("label") < F.max("label")) & (F.min("centre") < F.max("centre"))
+
+
+def _where_classes_meet(tables: DataFrame) -> DataFrame:
+    """The rows of the tables that hold different classes and different centres."""
+    spans = tables.groupBy("key").agg(_several().alias("several")).where("several")
+    return tables.join(spans.select("key"), "key").checkpoint()
+
+
+def _open_tables(halves: DataFrame, labels: DataFrame, centres: DataFrame, parts: int) -> DataFrame:
     """The rows (key, node, label, weight, centre) of all tables in which classes with different centres meet."""
-    several = (F.min("label") < F.max("label")) & (F.min("centre") < F.max("centre"))
     now = halves.join(centres.select("node", "centre"), "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     each = now.select("node", "label", "weight", "centre", F.explode(F.concat("first", "second")).alias("half"))
-    mixed = each.groupBy("half").agg(several.alias("several")).where("several")
+    mixed = each.groupBy("half").agg(_several().alias("several")).where("several")
     left = each.join(mixed.select("half"), "half").checkpoint()
     first = left.where(F.col("half.place") < parts).withColumnRenamed("half", "p")
     second = left.where(F.col("half.place") >= parts).groupBy("node").agg(F.collect_list("half").alias("others")).distinct()
     tables = first.join(second, "node").select("node", "label", "weight", "centre", F.explode("others").alias("q"), "p")
-    tables = tables.select(F.xxhash64("p", "q").alias("key"), "node", "label", "weight", "centre")
-    spans = tables.groupBy("key").agg(several.alias("several")).where("several")
-    tables = tables.join(spans.select("key"), "key").checkpoint()
-    return None if tables.isEmpty() else tables
+    return _where_classes_meet(tables.select(F.xxhash64("p", "q").alias("key"), "node", "label", "weight", "centre"))
+
+
+def _relabelled(tables: DataFrame, labels: DataFrame) -> DataFrame:
+    """The tables still open under new labels. Classes only ever merge, so no closed table opens again."""
+    new = labels.select("node", F.col("label").alias("new_label"))
+    now = tables.join(new, "node", "left").withColumn("label", F.coalesce("new_label", "label"))
+    return _where_classes_meet(now.select(*tables.columns))
 
 
 def _pairs_around_centres(centres: DataFrame, labels: DataFrame) -> DataFrame:
@@ -253,11 +267,9 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
 
     # All tables, for documents with different centres: class by class while that finds links, then every pair.
     centres = written(_centres(halves, sets), "near-duplicates-centres")
+    tables = _open_tables(halves, labels, centres, parts)
     everyone = False
-    while not everyone:
-        tables = _open_tables(halves, labels, centres, parts)
-        if tables is None:
-            break
+    while not everyone and not tables.isEmpty():
         one_each = tables.groupBy("key", "label").agg(F.max(F.struct("weight", "node")).alias("best"))
         lead = one_each.groupBy("key").agg(F.max(F.struct("best", "label")).alias("lead"))
         pairs = one_each.join(lead, "key").where("label <> lead.label")
@@ -269,6 +281,8 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
             links = _similar(pairs.select(*_pairs("node", "other")).distinct(), sets).checkpoint()
         if not links.isEmpty():
             labels = connected(links, labels)
+        if not everyone:
+            tables = _relabelled(tables, labels)
     links = _similar(_pairs_around_centres(centres, labels).select(*_pairs("node", "other")).distinct(), sets).checkpoint()
     if not links.isEmpty():
         labels = connected(links, labels)
