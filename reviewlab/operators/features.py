@@ -50,10 +50,11 @@ def hashed_counts(
     offset: int = 0,
     id_col: str = "review_id",
     binary: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(id, idx, value)``: tokens per hash bucket; colliding terms add up."""
+    """``(id, *keep, idx, value)``: tokens per hash bucket; colliding terms add up."""
     tf = HashingTF(numFeatures=num_features, inputCol=tokens_col, outputCol="_tf", binary=binary)
-    long = vector_entries(tf.transform(docs.select(id_col, tokens_col)), "_tf", [id_col])
+    long = vector_entries(tf.transform(docs.select(id_col, *keep, tokens_col)), "_tf", [id_col, *keep])
     return long.withColumn("idx", (F.col("idx") + F.lit(offset)).cast("int")) if offset else long
 
 

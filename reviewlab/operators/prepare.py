@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.functions import labels as L
@@ -115,11 +115,11 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def union_classes(*parts: DataFrame) -> DataFrame:
-    """Concatenate class subsets by column name, keeping duplicates."""
-    if not parts:
-        raise ValueError("need at least one part")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def union_classes(df: DataFrame, *subsets: Column) -> DataFrame:
+    """The rows of each subset of ``df``, concatenated with duplicates kept.
+
+    A row appears once for every condition in ``subsets`` that it meets, so
+    one pass over ``df`` serves all of them.
+    """
+    met = F.filter(F.array(*subsets), lambda m: m)
+    return df.select(*df.columns, F.explode(met).alias("_met")).drop("_met")

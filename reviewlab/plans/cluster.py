@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlab.functions.labels import is_valid_rating, three_class_label
 from reviewlab.functions.text import filtered_tokens
 from reviewlab.operators import features, metrics, models, sampling
 from reviewlab.operators.features import NUM_FEATURES
+from reviewlab.operators.prepare import once_per_review
 from reviewlab.plans.common import HASHED_COUNTS_CTE, THREE_CLASS_SQL, labelled_reviews
 from reviewlab.session import checkpoint_dir, output_dir, persist, right_sized
 from reviewlab.sources.results import append_new, read_if_exists
-from reviewlab.sources.tables import model_runs
+from reviewlab.sources.tables import model_runs, product_reviews
 
 log = logging.getLogger(__name__)
 
@@ -264,14 +266,14 @@ def train_gbt_multiclass_job(spark: SparkSession, base: str, rounds: int = 500)
 def naive_bayes_table(labelled_tokens: DataFrame, num_features: int = NUM_FEATURES, smoothing: float = 1.0) -> DataFrame:
     """The closed-form multinomial naive Bayes fit on hashed counts: ``label, idx, log_prior, log_theta``."""
     docs = persist(labelled_tokens)
-    counts = features.hashed_counts(docs, "tokens", num_features)
+    counts = features.hashed_counts(docs, "tokens", num_features, keep=("label",))
     return naive_bayes_from_counts(docs.select("review_id", "label"), counts, num_features, smoothing)
 
 
 def naive_bayes_from_counts(
     docs: DataFrame, counts: DataFrame, num_features: int, smoothing: float = 1.0
 ) -> DataFrame:
-    """Multinomial naive Bayes parameters from sparse counts ``(review_id, idx, value)``.
+    """Multinomial naive Bayes parameters from sparse counts ``(review_id, label, idx, value)``.
 
     log_prior(c) = ln((n_c + a) / (N + k a)) over the k labels present;
     log_theta(c, j) = ln((s_cj + a) / (s_c + num_features a)). One row per
@@ -279,9 +281,8 @@ def naive_bayes_from_counts(
     aggregations of the sparse counts; the (label x feature) grid comes
     from exploding the few labels onto each used feature.
     """
-    labelled = counts.join(docs, "review_id")
-    per_cell = labelled.groupBy("label", "idx").agg(F.sum("value").alias("s_cj"))
-    per_class = labelled.groupBy("label").agg(F.sum("value").alias("s_c"))
+    per_cell = counts.groupBy("label", "idx").agg(F.sum("value").alias("s_cj"))
+    per_class = counts.groupBy("label").agg(F.sum("value").alias("s_c"))
     docs_per_class = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     stats = docs_per_class.collect()
     labels = sorted(r["label"] for r in stats)
@@ -323,6 +324,32 @@ def predict_reviews_job(spark: SparkSession, base: str) -> DataFrame:
     return model.transform(tf).select("review_id", "label", "prediction")
 
 
+def product_sentiment_report_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per product, what the review texts say beside what the stars say.
+
+    The standard three-class run is fitted and saved, and the saved model
+    scores every review that has a text. Predictions are written to
+    ``out``/predictions, replacing those of an earlier run. ``n_agree`` counts
+    reviews whose text is predicted to be of the class of their stars; missing
+    and part-star ratings belong to no class.
+    """
+    out = out or output_dir(spark, "product-sentiment", base)
+    labelled = persist(labelled_reviews(spark, base, 3))
+    fit_cluster_run(labelled, ClusterRun()).model.write().overwrite().save(f"{out}/model")
+    labelled.unpersist()
+    reviews = product_reviews(spark, base, ["review_id", "asin", "overall", "reviewText"]).where("reviewText is not null")
+    scored = PipelineModel.load(f"{out}/model").transform(once_per_review(reviews))
+    scored.select("review_id", "asin", "overall", "prediction").write.mode("overwrite").parquet(f"{out}/predictions")
+    stars = F.when(is_valid_rating("overall"), three_class_label("overall"))
+    classes = {"negative": 0.0, "neutral": 1.0, "positive": 2.0}
+    return spark.read.parquet(f"{out}/predictions").withColumn("stars", stars).groupBy("asin").agg(
+        F.count("*").alias("n"),
+        *[F.count_if(F.col("prediction") == c).alias(f"text_{name}") for name, c in classes.items()],
+        *[F.count_if(F.col("stars") == c).alias(f"stars_{name}") for name, c in classes.items()],
+        F.count_if(F.col("prediction") == F.col("stars")).alias("n_agree"),
+    )
+
+
 def save_and_reload_model_job(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Fit the live run, save model and feature stages, reload in a new session and score both ways."""
     cfg = ClusterRun()

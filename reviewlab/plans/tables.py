@@ -85,10 +85,10 @@ SELECT {THREE_CLASS_SQL} AS label, count(*) AS n FROM cleaned GROUP BY 1
 def cluster_balanced(spark: SparkSession, base: str, num_classes: int = 3, seed: int = CLUSTER_SEED) -> DataFrame:
     """The cluster job's balanced set for two or three classes.
 
-    The labelled set is persisted: exact sampling reads it once for its
-    key histogram and once for the rows, and the dedupe should run once.
+    Only ids and labels: exact sampling reads them once for its key histogram
+    and once for the rows, so they are persisted, and the texts are not.
     """
-    labelled = persist(labelled_reviews(spark, base, num_classes))
+    labelled = persist(labelled_reviews(spark, base, num_classes).select("review_id", "label"))
     if num_classes == 3:
         return sampling.balance_three_class(labelled, seed)
     return sampling.balance_binary(labelled, seed)
@@ -228,11 +228,11 @@ FROM (SELECT * FROM cleaned ORDER BY review_id DESC LIMIT 10)
 
 
 def balance_three_class_job(spark: SparkSession, base: str) -> DataFrame:
-    return cluster_balanced(spark, base, 3).select("review_id", "label")
+    return cluster_balanced(spark, base, 3)
 
 
 def balance_binary_job(spark: SparkSession, base: str) -> DataFrame:
-    return cluster_balanced(spark, base, 2).select("review_id", "label")
+    return cluster_balanced(spark, base, 2)
 
 
 def notebook_sample(
@@ -243,7 +243,12 @@ def notebook_sample(
     A sentiment class that can't fill its third fails the job; pass a total
     from :func:`fillable_total` to sample smaller tables.
     """
-    return sampling.stratified_sample(persist(notebook_rows(spark, base)), total, seed)
+    return notebook_rows(spark, base).join(sampled_ids(spark, base, total, seed).select("review_id"), "review_id", "left_semi")
+
+
+def sampled_ids(spark: SparkSession, base: str, total: int, seed: int = NOTEBOOK_SAMPLE_SEED) -> DataFrame:
+    """Ids and sentiments of the balanced sample, drawn without keeping any text in memory."""
+    return sampling.stratified_sample(persist(notebook_rows(spark, base).select("review_id", "sentiment")), total, seed)
 
 
 def fillable_total(spark: SparkSession, base: str) -> int:
@@ -254,7 +259,7 @@ def fillable_total(spark: SparkSession, base: str) -> int:
 def stratified_sample_job(spark: SparkSession, base: str, total: int | None = None) -> DataFrame:
     """The balanced sample, as large as the tables allow unless ``total`` is given."""
     total = fillable_total(spark, base) if total is None else total
-    return notebook_sample(spark, base, total).select("review_id", "sentiment")
+    return sampled_ids(spark, base, total)
 
 
 def shuffle_rows_job(spark: SparkSession, base: str, seed: int = NOTEBOOK_SAMPLE_SEED) -> DataFrame:
@@ -265,9 +270,7 @@ def shuffle_rows_job(spark: SparkSession, base: str, seed: int = NOTEBOOK_SAMPLE
 def union_classes_job(spark: SparkSession, base: str) -> DataFrame:
     """The three class subsets and the five-star subset, concatenated with duplicates kept."""
     labelled = labelled_reviews(spark, base, 3).select("review_id", "overall", "label")
-    parts = [labelled.where(F.col("label") == c) for c in (0.0, 1.0, 2.0)]
-    parts.append(labelled.where(F.col("overall") == 5.0))
-    return prepare.union_classes(*parts)
+    return prepare.union_classes(labelled, *[F.col("label") == c for c in (0.0, 1.0, 2.0)], F.col("overall") == 5.0)
 
 
 UNION_CLASSES_SQL = f"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.functions import text as T
-from reviewlab.functions.words import STOP_WORDS
+from reviewlab.functions.labels import signed_sentiment
+from reviewlab.functions.words import DOMAIN_WORDS, STOP_WORDS
 from reviewlab.operators import aggregates, cleaning
 from reviewlab.operators.lemmas import lemma_table
 from reviewlab.plans.common import (
@@ -18,6 +19,7 @@ from reviewlab.plans.common import (
     token_list_sql,
 )
 from reviewlab.operators.prepare import once_per_review
+from reviewlab.session import persist
 from reviewlab.sources.tables import irregular_nouns, noun_lemmas, product_reviews
 
 
@@ -95,6 +97,31 @@ def clean_review_text_job(spark: SparkSession, base: str) -> DataFrame:
     return _cleaned(spark, base).select("review_id", "tokens")
 
 
+def propose_domain_words_job(spark: SparkSession, base: str, min_share: float = 0.01) -> DataFrame:
+    """Words that at least ``min_share`` of the reviews of every sentiment class use.
+
+    Words common to all classes tell them apart badly, so they are candidates
+    for the cleaner's domain word list. ``spread`` is the largest class share over the
+    smallest; ``listed`` marks words already on the list.
+    """
+    raw = product_reviews(spark, base, ["review_id", "overall", "reviewText", "verified"])
+    raw = raw.where("verified and overall is not null and reviewText is not null")
+    docs = once_per_review(raw.select("review_id", signed_sentiment("overall").alias("sentiment"), T.ascii_fold("reviewText").alias("folded")))
+    tokens = cleaning.with_lemmas(docs, lemmas_for(spark, base), text_col="folded", fold=False)
+    # Every review also counts under the null term, which gives the class sizes in the same pass.
+    terms = tokens.select("sentiment", F.explode(F.array_append(F.array_distinct("tokens"), F.lit(None))).alias("term"))
+    classes = {"negative": -1, "neutral": 0, "positive": 1}
+    counts = persist(terms.groupBy("term").agg(*[F.count_if(F.col("sentiment") == c).alias(name) for name, c in classes.items()]))
+    sizes = counts.where("term is null").first()
+    shares = [f"{name}_share" for name in classes]
+    found = counts.where("term is not null").select(
+        "term", *[F.try_divide(name, F.lit(sizes[name] if sizes else 0)).alias(f"{name}_share") for name in classes]
+    )
+    return found.where(" and ".join(f"{s} >= {min_share!r}" for s in shares)).select(
+        "term", *shares, F.try_divide(F.greatest(*shares), F.least(*shares)).alias("spread"), F.col("term").isin(*DOMAIN_WORDS).alias("listed")
+    )
+
+
 def word_ngrams_job(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     return review_texts(spark, base).select("review_id", T.ngrams(T.filtered_tokens("reviewText"), n, " ").alias("tokens"))
 

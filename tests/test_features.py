@@ -104,7 +104,8 @@ def test_presence_chi_square_p_value_closed_form(spark):
 
 
 def test_naive_bayes_closed_form(spark, docs, idx_counts):
-    table = naive_bayes_from_counts(docs.select("review_id", "label"), idx_counts, 4).collect()
+    labels = docs.select("review_id", "label")
+    table = naive_bayes_from_counts(labels, idx_counts.join(labels, "review_id"), 4).collect()
     prior = {r["label"]: math.exp(r["log_prior"]) for r in table}
     assert prior == pytest.approx({0.0: 3 / 7, 1.0: 2 / 7, 2.0: 2 / 7})
     theta0 = {r["idx"]: math.exp(r["log_theta"]) for r in table if r["label"] == 0.0}

@@ -208,3 +208,23 @@ def test_rerun_without_a_path_finds_its_earlier_output(spark, sf0001):
                 streams.stream_class_counts_job):
         first = sorted(map(str, job(spark, sf0001).collect()))
         assert sorted(map(str, job(spark, sf0001).collect())) == first, job.__name__
+
+
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_dumps_load_exactly(spark, compression):
+    # Made-up reviews with awkward texts.
+    columns = "review_id bigint, category string, overall double, reviewText string, style struct<size:string,color:string,format:string>, image array<string>"
+    rows = [
+        (2**62, "Home & Garden", 3.5, " two\nlines\r\u2028 \"quoted\" ", (" XL", None, ""), ["b", "a", "b"]),
+        (2, "2018", None, "", None, []),
+        (3, "2018", 5.0, None, (None, None, None), None),
+    ]
+    path = tempfile.mkdtemp() + "/dumps"
+    spark.createDataFrame(rows, columns).write.partitionBy("category").json(path, compression=compression)
+    loaded = files.load_review_dumps(spark, path)
+    got = {r["review_id"]: r for r in loaded.collect()}
+    assert len(got) == 3 and loaded.schema["category"].dataType == T.StringType()
+    for review_id, category, overall, text, style, image in rows:
+        r = got[review_id]
+        assert (r["category"], r["overall"], r["reviewText"], r["image"], r["asin"]) == (category, overall, text, image, None)
+        assert (r["style_size"], r["style_color"], r["style_format"]) == (style or (None, None, None))

@@ -150,3 +150,16 @@ def test_explain_refit_table(spark, sf0001):
         if r["dropped"]:
             assert "-" not in r["term"] and min(counts) >= 0.2 * sum(counts) > 0
     assert len({r["accuracy_before"] for r in rows}) == 1 and len({r["accuracy_after"] for r in rows}) == 1
+
+
+def test_product_sentiment_report_counts_every_text_once(spark, sf001):
+    out = tempfile.mkdtemp() + "/sentiment"
+    texts = spark.read.parquet(f"{sf001}/product_reviews.parquet").where("reviewText is not null")
+    for _ in range(2):
+        rows = cluster.product_sentiment_report_job(spark, sf001, out).collect()
+        assert sum(r["n"] for r in rows) == texts.select("review_id").distinct().count()
+    assert len(rows) == texts.select("asin").distinct().count()
+    assert all(r["n"] == r["text_negative"] + r["text_neutral"] + r["text_positive"] for r in rows)
+    starred = sum(r["stars_negative"] + r["stars_neutral"] + r["stars_positive"] for r in rows)
+    assert starred == texts.where("overall in (1, 2, 3, 4, 5)").select("review_id").distinct().count()
+    assert sum(r["n_agree"] for r in rows) >= starred / 2

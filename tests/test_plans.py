@@ -2,7 +2,7 @@
 
 import pytest
 
-from reviewlab.plans import evaluation, features, tables, text
+from reviewlab.plans import cluster, evaluation, features, tables, text
 
 
 def _plan(df) -> str:
@@ -52,3 +52,21 @@ def test_exact_split_ranks_only_the_boundary_bucket(spark, sf0001):
     assert len(single) == 1
     below = lines[single[0]:]
     assert any("Filter" in line and "shiftright(xxhash64(split" in line and " = " in line for line in below)
+
+
+def test_class_subsets_come_from_one_scan(spark, sf0001):
+    spark.catalog.clearCache()
+    assert _plan(tables.union_classes_job(spark, sf0001)).count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("job", [tables.balance_three_class_job, tables.split_class_counts_job, tables.stratified_sample_job])
+def test_sampling_keeps_no_texts_in_memory(spark, sf0001, job):
+    spark.catalog.clearCache()
+    cached = [line for line in _plan(job(spark, sf0001)).splitlines() if "InMemoryTableScan" in line]
+    assert cached and not any("reviewText" in line for line in cached)
+
+
+def test_naive_bayes_joins_no_documents_to_tokens(spark, sf0001):
+    spark.catalog.clearCache()
+    joins = [line for line in _plan(cluster.train_naive_bayes_job(spark, sf0001)).splitlines() if "Join" in line]
+    assert joins and not any("review_id" in line for line in joins)

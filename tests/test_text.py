@@ -1,13 +1,17 @@
 """Tokenisers and cleaners on small hand-worked texts, including awkward ones."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlab.functions import text as X
-from reviewlab.functions.words import STOP_WORDS
-from reviewlab.operators import cleaning
+from reviewlab.functions.words import DOMAIN_WORDS, STOP_WORDS
+from reviewlab.operators import cleaning, prepare
 from reviewlab.operators.lemmas import lemma_table
+from reviewlab.plans import text
+from reviewlab.plans.common import reviews_once
 
 CASES = [
     ("Don't buy: café_2 3.5mm!", ["don", "t", "buy", "caf", "_2", "3", "5mm"], ["dont", "buy", "cafe", "mm"]),
@@ -155,3 +159,20 @@ def test_stop_list_can_keep_negations(spark):
     assert "not" not in words and "doesn" not in words and "the" in words
     df = spark.createDataFrame([(["the", "drill", "does", "not", "work"],)], ["t"])
     assert list(df.select(X.remove_stopwords("t", words)).first()[0]) == ["drill", "not", "work"]
+
+
+@pytest.mark.parametrize("min_share", [0.01, 0.2])
+def test_proposed_domain_words_match_a_plain_count(spark, sf0001, min_share):
+    reviews = prepare.with_signed_sentiment(reviews_once(spark, sf0001, ["overall", "reviewText", "verified"]))
+    reviews = reviews.where("verified and overall is not null and reviewText is not null").select("review_id", "sentiment")
+    rows = reviews.join(text.lemmatize_tokens_job(spark, sf0001), "review_id").collect()
+    sizes = Counter(r["sentiment"] for r in rows)
+    uses = Counter((term, r["sentiment"]) for r in rows for term in set(r["tokens"]))
+    shares = {term: [uses[term, c] / sizes[c] for c in (-1, 0, 1)] for term, _ in uses}
+    want = {term: s for term, s in shares.items() if min(s) >= min_share}
+    got = {r["term"]: r for r in text.propose_domain_words_job(spark, sf0001, min_share).collect()}
+    assert want and set(got) == set(want)
+    for term, s in want.items():
+        row = got[term]
+        assert [row["negative_share"], row["neutral_share"], row["positive_share"]] == pytest.approx(s)
+        assert row["spread"] == pytest.approx(max(s) / min(s)) and row["listed"] == (term in DOMAIN_WORDS)
