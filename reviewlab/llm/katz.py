@@ -69,7 +69,10 @@ def _keys(token: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def _request(table: pa.Table, shards: int) -> pa.Table:
-    """What a batch asks the count table: its distinct keys and their training counts, by partition."""
+    """What a batch asks the count table: its distinct keys and their training counts, by partition.
+
+    Keys are sorted and sent as steps from one to the next, whose upper bytes are mostly zero.
+    """
     token, before, size = _tokens(table["text"])
     learn = np.tile(np.repeat(table["learn"].to_numpy(), size), 2)
     keys, which = np.unique(_keys(token, before), return_inverse=True)
@@ -81,7 +84,7 @@ def _request(table: pa.Table, shards: int) -> pa.Table:
         {
             "batch": pa.array([table["batch"][0].as_py()] * len(own), pa.int64()),
             "shard": pa.array(own, pa.int64()),
-            "keys": pa.array([keys[cuts[s] : cuts[s + 1]].tobytes() for s in own], pa.binary()),
+            "keys": pa.array([_planes(np.diff(keys[cuts[s] : cuts[s + 1]], prepend=np.uint64(0))) for s in own], pa.binary()),
             "counts": pa.array([_planes(counts[cuts[s] : cuts[s + 1]]) for s in own], pa.binary()),
         }
     )
@@ -94,7 +97,7 @@ def _reply(table: pa.Table) -> pa.Table:
     once, twice and so on, all keys seen and their occurrences; only the
     first row carries it.
     """
-    parts = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    parts = [np.cumsum(_numbers(k).view(np.uint64)) for k in table["keys"].to_pylist()]
     counts = np.concatenate([_numbers(c) for c in table["counts"].to_pylist()])
     keys, which = np.unique(np.concatenate(parts), return_inverse=True)
     totals = np.bincount(which, weights=counts, minlength=len(keys)).astype(np.int64)
