@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import time
 import zlib
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -27,7 +28,7 @@ from reviewlab.operators import features, metrics, models, sampling
 from reviewlab.operators.features import NUM_FEATURES
 from reviewlab.operators.prepare import once_per_review
 from reviewlab.plans.common import HASHED_COUNTS_CTE, THREE_CLASS_SQL, labelled_reviews
-from reviewlab.session import checkpoint_dir, output_dir, persist, right_sized
+from reviewlab.session import boosting_sized, checkpoint_dir, output_dir, persist, right_sized
 from reviewlab.sources.results import append_new, read_if_exists
 from reviewlab.sources.tables import model_runs, product_reviews
 
@@ -113,16 +114,15 @@ def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
     counts_df = split_counts(cached)
     counts = {r["label"]: (int(r["n_train"]), int(r["n_test"])) for r in counts_df.collect()}
     log.info("balanced class counts (train, test) for run %s: %s", cfg.key(), counts)
-    cores = spark.sparkContext.defaultParallelism
-    # Boosting runs a few small jobs per round, so it takes half the cores' worth of partitions.
-    wanted = max(1, cores // 2) if cfg.model == "gbt" else cores
-    split = right_sized(cached, sum(a + b for a, b in counts.values()), min_partitions=wanted)
+    n_rows = sum(a + b for a, b in counts.values())
+    split = boosting_sized(cached, n_rows) if cfg.model == "gbt" else right_sized(cached, n_rows)
     if split is not cached:
         # Every feature fit and classifier pass reads the split; keep the resized copy too.
         split = persist(split)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    stages = models.hashed_tfidf_stages(cfg.num_features, cfg.min_df, cfg.bigrams, cfg.chi_k)
+    trees = cfg.model in ("gbt", "random_forest")
+    stages = models.hashed_tfidf_stages(cfg.num_features, cfg.min_df, cfg.bigrams, cfg.chi_k, filled_only=trees)
     classifier = models.make_classifier(cfg.model, cfg.params, cfg.num_classes, cfg.seed)
     started = time.perf_counter()
     if cfg.fit_features_on == "train":
@@ -196,39 +196,54 @@ def grid_configs(runs: DataFrame) -> list[ClusterRun]:
     return out
 
 
-GRID_COLUMNS = ["run_id", "model", "num_classes", "label", "n_train", "n_test", "recall", "weighted_f1", "accuracy"]
+GRID_SCHEMA = (
+    "run_id bigint, model string, num_classes int, label double, n_train bigint, n_test bigint, "
+    "recall double, weighted_f1 double, accuracy double"
+)
+GRID_COLUMNS = [column.split()[0] for column in GRID_SCHEMA.split(", ")]
 
 
 def cluster_experiment_grid_job(
-    spark: SparkSession, base: str, results_path: str | None = None, configs: list[ClusterRun] | None = None
+    spark: SparkSession, base: str, results_path: str | None = None, configs: list[ClusterRun] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Run every hashed-feature configuration of model_runs; one report row per configuration and class.
 
-    Cleaned, labelled rows are computed once per class count and shared. A
-    configuration that fails is logged and yields no rows; the rest still run.
+    Cleaned, labelled rows are computed once per class count and shared, and
+    ``parallelism`` configurations are fitted at a time. Those that the
+    results table already holds are not fitted again, so a stopped grid goes
+    on where it was. A configuration that fails is logged and yields no rows;
+    the rest still run.
     """
     configs = configs if configs is not None else grid_configs(model_runs(spark, base))
     path = results_path or output_dir(spark, "grid-reports", base)
-    labelled = {k: persist(labelled_reviews(spark, base, k)) for k in sorted({c.num_classes for c in configs})}
+    earlier = read_if_exists(spark, path)
+    done = set() if earlier is None else {r["run_id"] for r in earlier.select("run_id").distinct().collect()}
+    open_configs = [c for c in configs if c.key() not in done]
+    labelled = {k: persist(labelled_reviews(spark, base, k)) for k in sorted({c.num_classes for c in open_configs})}
     errors = []
-    for cfg in configs:
-        try:
-            result = fit_cluster_run(labelled[cfg.num_classes], cfg)
-            report_run(result, path)
-            result.cached_split.unpersist()
-            result.split.unpersist()
-            result.predictions.unpersist()
-        except Exception as err:
-            log.error("configuration %s (%s) failed: %s", cfg.run_id, cfg.model, err)
-            errors.append((cfg.run_id, str(err)))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = {pool.submit(fit_cluster_run, labelled[cfg.num_classes], cfg): cfg for cfg in open_configs}
+        for fit in as_completed(fits):
+            cfg = fits.pop(fit)
+            try:
+                result = fit.result()
+                report_run(result, path)
+                result.cached_split.unpersist()
+                result.split.unpersist()
+                result.predictions.unpersist()
+            except Exception as err:
+                log.error("configuration %s (%s) failed: %s", cfg.run_id, cfg.model, err)
+                errors.append((cfg.run_id, str(err)))
+    for rows in labelled.values():
+        rows.unpersist()
     if errors:
         log.warning("%d of %d configurations failed", len(errors), len(configs))
         error_schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("error", T.StringType())])
         spark.createDataFrame(errors, error_schema).write.mode("append").parquet(path.rstrip("/") + "-errors")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in GRID_COLUMNS])
     table = read_if_exists(spark, path)
     if table is None:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], GRID_SCHEMA)
     wanted = [c.key() for c in configs]
     return table.where(F.col("run_id").isin(wanted)).select(*GRID_COLUMNS)
 

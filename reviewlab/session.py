@@ -100,24 +100,24 @@ def ship_package(spark: SparkSession | None = None) -> None:
     _shipped.add(app)
 
 
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 10_000
 
 
-def right_sized(
-    df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION, min_partitions: int = 1
-) -> DataFrame:
+def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION, min_partitions: int = 8) -> DataFrame:
     """Give ``df`` about ``rows_per_partition`` rows per partition, and at least ``min_partitions``.
 
-    Iterative learners pay per-task overhead on every pass. Shallow boosting
-    on small sets is overhead-bound (a few tiny jobs per round) and wants
-    few partitions; forests and deep boosting are compute-bound
-    (histograms over many features per node) and want one per core. Large
-    sets get one partition per ``rows_per_partition`` rows either way.
+    The number follows from the rows alone, since forests draw their samples
+    per partition: the same rows give the same model on every cluster.
     """
-    wanted = max(min_partitions, -(-n_rows // rows_per_partition), 1)
+    wanted = max(min_partitions, -(-n_rows // rows_per_partition))
     current = df.rdd.getNumPartitions()
     if wanted < current:
         return df.coalesce(wanted)
     if wanted > current:
         return df.repartition(wanted)
     return df
+
+
+def boosting_sized(df: DataFrame, n_rows: int) -> DataFrame:
+    """Partitions for boosting, whose rounds are several short jobs each: as few as the rows allow."""
+    return right_sized(df, n_rows, min_partitions=1)

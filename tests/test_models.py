@@ -6,8 +6,10 @@ import tempfile
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from reviewlab.operators import models
 from reviewlab.plans import cluster, notebook
 from reviewlab.plans.common import labelled_reviews
 from reviewlab.sources.results import read_if_exists
@@ -142,6 +144,25 @@ def test_grid_keeps_going_after_a_failed_configuration(spark, sf0001):
     assert [r["run_id"] for r in errors] == [2]
 
 
+def test_restarted_grid_fits_only_what_is_left(spark, sf0001, monkeypatch):
+    path = tempfile.mkdtemp() + "/grid"
+    forest = cluster.ClusterRun(model="random_forest", params={"numTrees": 3, "maxDepth": 3}, run_id=1)
+    boosted = cluster.ClusterRun(num_classes=2, model="gbt", params={"maxIter": 2, "maxDepth": 2}, run_id=2)
+    first = cluster.cluster_experiment_grid_job(spark, sf0001, path, [forest]).collect()
+    fitted, fit = [], cluster.fit_cluster_run
+    monkeypatch.setattr(cluster, "fit_cluster_run", lambda rows, cfg: fitted.append(cfg.run_id) or fit(rows, cfg))
+    both = cluster.cluster_experiment_grid_job(spark, sf0001, path, [forest, boosted]).collect()
+    assert fitted == [2]
+    assert sorted(r for r in both if r["run_id"] == 1) == sorted(first) and len(both) == 5
+
+
+def test_columns_without_a_value_are_left_out(spark):
+    rows = [(Vectors.sparse(6, [1, 4], [2.0, 1.0]),), (Vectors.sparse(6, [4], [3.0]),)]
+    frame = spark.createDataFrame(rows, ["scaled"])
+    kept = models.FilledColumnSelector().fit(frame).transform(frame).collect()
+    assert [r["features"].toArray().tolist() for r in kept] == [[2.0, 1.0], [0.0, 3.0]]
+
+
 def test_explain_refit_table(spark, sf0001):
     rows = notebook.notebook_explain_refit_job(spark, sf0001, k=10, min_share=0.2).collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and 0 < len(rows) <= 10
