@@ -1,9 +1,10 @@
 """Line-first cleaning: bad lines go before documents are judged.
 
 Each line is tested on its own: menus and tables cut up by separators, lines
-sprinkled with symbols, shouted lines, web-page boilerplate, and fragments
-without closing punctuation among properly punctuated lines. Failing lines
-are removed. A document is rejected when that costs it too much of its text,
+sprinkled with symbols, shouted lines and web-page boilerplate fail. Its
+neighbours tell the rest: fragments without closing punctuation fail among
+properly punctuated lines, and so do runs of short ones, which are menus and
+link lists with one entry per line. Failing lines are removed. A document is rejected when that costs it too much of its text,
 when fewer than 50 words were there to begin with, or when more than half of
 its words sit in repeated three-word phrases.
 
@@ -14,6 +15,8 @@ single pass without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,18 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_REMOVED_PERCENT = 50
+MIN_ENTRIES = 3
+ENTRY_WORDS = 8
+WRAPPED_ENTRY_WORDS = 4
+UNSPACED_ENTRY_CHARS = 10
+
+FILLED = r"[^\x20\x09-\x0D]"
+#: The end of a line that closes a sentence or part of one, quotes and brackets included.
+CLOSED = r"""[.!?:;,\u2026\u3002\uFF01\uFF1F\uFF1A\uFF1B\uFF0C\u3001\u061F\u060C\u06D4\u0964]["'*_)\]}\p{Pf}\p{Pi}\p{Pe}]*[\x20\x09-\x0D]*$"""
+#: A sentence that ends before the line does.
+SENTENCE_END = r"""\p{L}{2}["')\]\p{Pf}]*[.!?\u2026]["')\]\p{Pf}]*[\x20\x09]|[\u3002\uFF01\uFF1F\u061F\u06D4\u0964]"""
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 #: Phrases of web-page furniture, in lower case.
 BOILERPLATE = [
@@ -80,17 +95,84 @@ def repeated_words(words: Column) -> Column:
     return _let(words, lambda w: F.when(F.size(w) > 3, _let(phrases(w), count)).otherwise(F.lit(0).cast("bigint")))
 
 
+def _shouted(line: Column) -> Column:
+    """Whether more than half of 20 or more letters are capitals, or all letters of 20 or more characters."""
+    letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
+    capitals = F.length(F.regexp_replace(line, r"\P{Lu}+", ""))
+    # With a majority of capitals, two of them follow each other; most lines have no such pair and need no counting.
+    return (
+        (F.length(line) >= 20)
+        & line.rlike(r"\p{Lu}\P{L}*+\p{Lu}")
+        & (capitals * 2 > letters)
+        & ((letters >= 20) | (capitals == letters))
+    )
+
+
 def line_passes(line: Column) -> Column:
     """Whether one line reads as text. Blank lines pass.
 
-    A line fails with more than one symbol in 30 characters, when all of its
+    A line fails with more than one symbol in 30 characters, when most of its
     letters are capitals, or when it is short and holds a phrase of web-page
     furniture.
     """
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    shouted = (F.length(line) >= 20) & (F.upper(line) == line) & (F.lower(line) != line)
     furniture = F.when(F.length(line) <= 120, F.lower(line).rlike("|".join(BOILERPLATE))).otherwise(F.lit(False))
-    return (symbols * 30 <= F.length(line)) & ~shouted & ~furniture
+    # Most lines have no symbol, which is cheaper to see than to count.
+    noisy = line.rlike(f"[{SYMBOLS}]") & (symbols * 30 > F.length(line))
+    return ~noisy & ~_shouted(line) & ~furniture
+
+
+def _is_fragment(line: Column) -> Column:
+    """Whether a line neither ends with closing punctuation nor holds a whole sentence."""
+    end = F.substring(F.rtrim(line), -6, 6)
+    return ~end.rlike(CLOSED) & ~line.rlike(SENTENCE_END)
+
+
+def _is_entry(line: Column) -> Column:
+    """Whether a fragment is as short as the entries of menus and link lists.
+
+    Lines of wrapped prose mostly begin in lower case, so fewer words are
+    allowed there.
+    """
+    words = F.size(words_of(line))
+    return (
+        (words <= ENTRY_WORDS)
+        & ((words <= WRAPPED_ENTRY_WORDS) | ~line.rlike(r"^[\x20\x09]*\p{Ll}"))
+        & ((F.length(line) <= UNSPACED_ENTRY_CHARS) | ~line.rlike(UNSPACED))
+    )
+
+
+def passing_lines(lines: Column) -> Column:
+    """The lines that read as text, by themselves and beside their neighbours; blank lines stay.
+
+    Fragments fail where more than half of the filled lines are none, and
+    wherever at least three short ones follow each other, blank lines aside.
+    """
+
+    def failing(filled: Column) -> Column:
+        def entry(i: Column) -> Column:
+            return F.coalesce(F.get(filled, i)["kind"] == 2, F.lit(False))
+
+        def in_run(i: Column) -> Column:
+            runs = [[entry(i + k) for k in range(first, first + MIN_ENTRIES)] for first in range(1 - MIN_ENTRIES, 1)]
+            return reduce(or_, [reduce(and_, run) for run in runs])
+
+        def bad(fragments: Column) -> Column:
+            punctuated = fragments * 2 < F.size(filled)
+            return F.filter(filled, lambda x, i: ~x["passes"] | ((x["kind"] > 0) & (punctuated | in_run(i))))
+
+        return F.transform(_let(F.size(F.filter(filled, lambda x: x["kind"] > 0)), bad), lambda x: x["at"])
+
+    def judged(line: Column, at: Column) -> Column:
+        kind = F.when(~_is_fragment(line), 0).when(_is_entry(line), 2).otherwise(1)
+        return F.when(line.rlike(FILLED), F.struct(at.alias("at"), line_passes(line).alias("passes"), kind.alias("kind")))
+
+    def kept(all_lines: Column) -> Column:
+        filled = F.filter(F.transform(all_lines, judged), lambda x: x.isNotNull())
+        good = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), _let(filled, failing))
+        return F.transform(good, lambda i: F.get(all_lines, i))
+
+    return _let(lines, kept)
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -103,8 +185,7 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
     lines = F.split(value, "\n")
-    filled = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    good = F.filter(lines, line_passes)
+    filled = F.filter(lines, lambda line: line.rlike(FILLED))
     solid = F.translate(value, " \t\n\x0b\f\r", "")
     measured = docs.withColumn(
         "_measures",
@@ -113,7 +194,7 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
             F.length(solid).alias("chars"),
             (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).alias("symbols"),
             _let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("dup_lines"),
-            F.array_join(good, "\n").alias("clean"),
+            F.array_join(passing_lines(lines), "\n").alias("clean"),
         ),
     )
     m = F.col("_measures")

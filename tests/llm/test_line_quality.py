@@ -38,3 +38,25 @@ def test_bad_lines_go_and_hollow_documents_are_rejected(documents):
 def test_extra_columns_pass_through(documents):
     rows = [(1, "word " * 3, "kept")]
     assert keep_clean_documents(documents(rows, "doc_id bigint, text string, row string")).columns == ["doc_id", "text", "row"]
+
+
+def cleaned(documents, texts):
+    return {r["doc_id"]: r for r in clean_lines(documents(list(enumerate(texts)))).collect()}
+
+
+def test_menus_with_one_entry_per_line_go(documents):
+    prose = [" ".join(f"word{i}x{k}" for k in range(8)) + "." for i in range(10)]
+    menu = [f"{a} {b}" for a in ("Home", "World", "Local", "Sport") for b in ("news", "pages", "archive", "photos", "letters", "prizes", "people")]
+    wrapped = ["The river rose all night and by the morning it had", "reached the lower road where the carts stand and the", "old mill which nobody had used for years was gone"]
+    texts = ["\n".join(menu), "\n\n".join(menu), "\n".join(prose[:5] + menu[:4] + prose[5:]), "\n".join([*prose, "posted yesterday by the editor in the morning", "He said “no.” "]), "\n".join(wrapped * 3)]
+    found = cleaned(documents, texts)
+    assert found[0]["clean_text"] == "" and not found[0]["kept"] and not found[0]["base_failed"]
+    assert found[1]["clean_text"].strip() == "" and not found[1]["kept"]
+    assert found[2]["clean_text"] == "\n".join(prose) and found[2]["kept"]
+    assert found[3]["clean_text"] == "\n".join([*prose, "He said “no.” "])
+    assert found[4]["clean_text"] == texts[4]
+
+
+def test_lines_mostly_in_capitals_go(documents):
+    found = cleaned(documents, ["BUY CHEAP WATCHES NOW at shop.example.", "ÉTÉ À LA PLAGE, TOUT EST LÀ pour vous.", "The UN and the EU met NATO in Geneva.", "CALL 0000 0000 0000 NOW."])
+    assert [found[i]["clean_text"] != "" for i in range(4)] == [False, False, True, False]
