@@ -1,9 +1,11 @@
 """Finding benchmark passages in documents, also slightly edited ones.
 
 Texts are compared as lower-case letters and digits with single spaces
-between words. A benchmark item is cut into overlapping segments, and a
-document contains a segment if some region is within the edit budget: at
-most one edit for every 20 characters.
+between words. A benchmark item is cut into overlapping segments, so that a
+document is found by a substantial part of an item: any passage of 124
+characters, or about five sixths of an item shorter than 150. A document contains
+a segment if some region is within the edit budget: at most one edit for
+every 20 characters.
 
 The q-gram lemma makes the search exact. A segment of m characters with at
 most k edits shares at least ``m + 1 - q - k * q`` of its q-grams with the
@@ -28,7 +30,9 @@ from reviewlab.session import ship_package
 from reviewlab.sources.tables import read_table
 
 GRAM = 12
-SEGMENT_CHARS = 200
+SEGMENT_CHARS = 100
+#: Segments of short items are two thirds of the item, but not so short that common phrases match.
+LEAST_SEGMENT_CHARS = 50
 EDITS_PER_CHARS = 20
 BLOCK_CHARS = 8_000_000
 CHUNK_CHARS = 2_000_000
@@ -70,9 +74,10 @@ class Segments:
         for item_id, text in items:
             codes = folded(text or "")[0]
             codes = codes[: len(codes) - (len(codes) > 0 and codes[-1] == 32)]
-            last = max(0, len(codes) - SEGMENT_CHARS)
-            for begin in sorted({*range(0, last, SEGMENT_CHARS // 2), last}):
-                part = codes[begin : begin + SEGMENT_CHARS]
+            length = min(SEGMENT_CHARS, max(LEAST_SEGMENT_CHARS, len(codes) * 2 // 3))
+            last = max(0, len(codes) - length)
+            for begin in sorted({*range(0, last, length // 4), last}):
+                part = codes[begin : begin + length]
                 if len(part) < 2 * GRAM:
                     continue
                 own = _grams(part)
@@ -157,7 +162,7 @@ def _match_batches(batches: Iterator[pa.RecordBatch], segments: Segments) -> Ite
 
 
 def _matches(ids: list[int], texts: list[str], segments: Segments) -> pa.RecordBatch:
-    found: dict[tuple[int, int], tuple[int, int, int]] = {}
+    hits: dict[tuple[int, int], tuple[int, int, int]] = {}
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     codes, at = folded("\0".join(texts))
     doc_starts = np.searchsorted(at, begins)
@@ -173,9 +178,13 @@ def _matches(ids: list[int], texts: list[str], segments: Segments) -> pa.RecordB
             cost, start, end = hit
             offset = at[doc_starts[doc] : doc_starts[doc + 1]]
             place = int(offset[start] - begins[doc]), int(offset[end - 1] - begins[doc]) + 1
-            key = doc, segments.item[segment]
-            best = found.get(key)
-            found[key] = (min(cost, best[0]), min(place[0], best[1]), max(place[1], best[2])) if best else (cost, *place)
+            best = hits.get((doc, segment))
+            hits[doc, segment] = (min(cost, best[0]), min(place[0], best[1]), max(place[1], best[2])) if best else (cost, *place)
+    found: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for (doc, segment), (cost, start, end) in hits.items():
+        key = doc, segments.item[segment]
+        best = found.get(key, (cost, start, end))
+        found[key] = max(cost, best[0]), min(start, best[1]), max(end, best[2])
     return pa.RecordBatch.from_arrays(
         [
             pa.array([ids[doc] for doc, _ in found], pa.int64()),
@@ -190,7 +199,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: (doc_id, item_id, edits, start, end).
 
     ``start`` and ``end`` are the outermost characters of the matching
-    regions in the document, ``edits`` the fewest edits of any segment. Items
+    regions in the document, ``edits`` the most edits that any of the matching
+    segments needs. Items
     and documents with fewer than 24 compared characters match nothing, like
     null and empty texts. Repeated documents are each reported. The benchmark
     is sent to the tasks in blocks of about 8 million characters, with one

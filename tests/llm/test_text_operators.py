@@ -48,6 +48,20 @@ def test_benchmark_items_are_found_despite_small_edits(documents):
     assert rows[1][1][hit["start"] : hit["end"]] == items[0][1].upper().replace(" ", ",  ")
 
 
+def test_parts_of_benchmark_items_are_found(documents):
+    rng = random.Random(4)
+
+    def prose(n):
+        return "".join(" " if i % 7 == 6 else rng.choice("abcdefghilmnoprstu") for i in range(n))
+
+    items = [(0, prose(233)), (1, prose(600)), (2, prose(95))]
+    own = prose(400)
+    rows = [(0, own + items[0][1][:180] + own), (1, own + items[1][1][51:251] + own), (2, own + items[2][1][:82] + own), (3, own),
+            (4, own + items[1][1][333:457] + own), (5, own + items[1][1][300:360] + own)]
+    found = benchmark_matches(documents(rows), documents(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (4, 1)}
+
+
 def test_license_notices(documents):
     filler = "Nothing about rights is said in this long sentence. " * 20
     rows = [(1, filler), (2, filler + "Licensed under the Apache License,\nVersion 2.0. " + filler), (3, "Released under the MIT license"),
