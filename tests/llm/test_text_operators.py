@@ -70,6 +70,31 @@ def test_license_notices(documents):
     assert found == {(2, "Apache-2.0"), (3, "MIT")}
 
 
+def test_related_licenses_are_told_apart(documents):
+    filler = "Nothing about rights is said in this long sentence. " * 5
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version. "
+    )
+    texts = {
+        "GPL-2.0-or-later": header.format("General Public License", 2),
+        "GPL-3.0-or-later": header.format("General Public License", 3),
+        "LGPL-3.0-or-later": header.format("Lesser General Public License", 3),
+        "AGPL-3.0-or-later": header.format("Affero General Public License", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    rows = [(i, filler + text + filler) for i, text in enumerate(texts.values())]
+    rows.append((50, texts["GPL-2.0-or-later"] + filler * 4 + texts["GPL-3.0-or-later"]))
+    found = {(r["doc_id"], r["license"]) for r in license_matches(documents(rows)).collect()}
+    assert found == {*enumerate(texts), (50, "GPL-2.0-or-later"), (50, "GPL-3.0-or-later")}
+
+
 def test_personal_data_by_form():
     # All addresses and numbers are made up for the test.
     cases = {
