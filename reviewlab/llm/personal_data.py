@@ -3,14 +3,15 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form. A word can reveal the same person without being personal data
 itself: a nickname or an employer that shows up wherever one address does.
-The corpus tells which: with N passages in all, a term t discloses the entity
-e by the share of e's information it carries,
+The corpus tells which: with N different texts in all, a term t discloses the
+entity e by the share of e's information it carries,
 
     log(N * both / (with e * with t)) / log(N / with e),
 
 which is 0 for unrelated words and 1 for a word that stands for the entity.
 Terms above the removal threshold are cut out of the text, those above the
-disclosure threshold are replaced by their general kind.
+disclosure threshold are replaced by their general kind, in every document:
+a nickname gives a person away also where the address is missing.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.llm.storage import written
-from reviewlab.llm.tokens import text_chunks, word_hashes
+from reviewlab.llm.tokens import word_hashes
 from reviewlab.session import ship_package
 from reviewlab.sources.tables import read_table
 
@@ -34,6 +35,7 @@ CONTEXT_WORDS = 10
 MIN_PASSAGES = 3
 DISCLOSES = 0.5
 REMOVED = 0.8
+MARKS = 1 << 24
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -95,17 +97,13 @@ _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32
 _MENTION = pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))])
 
 
-def _span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mention_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans, mentions = [], []
+        mentions = []
         for text in batch.column("text").to_pylist():
             own = base_spans(text or "")
-            spans.append([{"start": s, "kind": k, "end": e} for s, k, e in own])
             mentions.append([{"entity": _entity(k, text[s:e]), "terms": _around(text, s, e)} for s, k, e in own])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(mentions, pa.list_(_MENTION))],
-            ["doc_id", "spans", "mentions"],
-        )
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(mentions, pa.list_(_MENTION))], ["key", "mentions"])
 
 
 def _term_codes(terms: pd.Series) -> pd.Series:
@@ -114,45 +112,83 @@ def _term_codes(terms: pd.Series) -> pd.Series:
     return pd.Series(word_hashes(data, np.cumsum([0, *map(len, joined)]))[0].view(np.int64))
 
 
-def _frequency_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of each run of documents hold a word, letters only."""
+def _marks(codes: DataFrame) -> np.ndarray:
+    """Marks of a fixed number that are set for all of the given 64-bit codes and for few others."""
+    places = codes.select(F.pmod(F.col(codes.columns[0]), F.lit(MARKS)).cast("int").alias("place")).distinct().toArrow()["place"].to_numpy()
+    marks = np.zeros(MARKS, bool)
+    marks[places] = True
+    return np.packbits(marks)
+
+
+def _marked(marks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    place = codes & (MARKS - 1)
+    return (marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _word_batches(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, repeated: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Which texts hold the words marked in ``wanted``: (key, code, texts).
+
+    With ``repeated``, the marks of keys that may occur again, all other texts
+    are only counted, under a null key.
+    """
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column("text"), 16_000_000):
-            letters = np.where((data >= 128) | ((data | 32) >= 97) & ((data | 32) <= 122), data, 32).astype(np.uint8)
-            words, per_doc = word_hashes(letters, offsets)
-            order = np.lexsort((np.repeat(np.arange(len(per_doc)), per_doc), words))
-            words, doc = words[order], np.repeat(np.arange(len(per_doc)), per_doc)[order]
-            new = np.ones(len(words), bool)
-            new[1:] = (words[1:] != words[:-1]) | (doc[1:] != doc[:-1])
-            words, counts = np.unique(words[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["code", "docs"])
-
-
-def disclosing_terms(docs: DataFrame, found: DataFrame, min_passages: int = MIN_PASSAGES, discloses: float = DISCLOSES) -> DataFrame:
-    """The terms that reveal an entity: (entity, term, disclosure).
-
-    Only pairs seen in at least ``min_passages`` different surroundings
-    count, so copies of one text prove nothing.
+        vocabulary: dict[str, int] = {}
+        words, sizes = [], []
+        for text in batch.column("text").to_pylist():
+            own = set(_WORD.findall(text or ""))
+            words += [vocabulary.setdefault(w, len(vocabulary)) for w in own]
+            sizes.append(len(own))
+        if not words:
+            continue
+        codes = _term_codes(pd.Series([w.lower() for w in vocabulary])).to_numpy()
+        words, doc = np.array(words), np.repeat(np.arange(len(sizes)), sizes)
+        likely = _marked(wanted, codes)[words]
+        keys = batch.column("key").to_numpy(zero_copy_only=False)
+        found = pd.DataFrame({"key": keys[doc[likely]], "code": codes[words[likely]]}).drop_duplicates(["key", "code"])
+        again = np.ones(len(found), bool) if repeated is None else _marked(repeated, found["key"].to_numpy())
+        counts = found["code"][~again].value_counts()
+        pairs = found[again]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([pa.array(pairs["key"].to_numpy(), pa.int64()), pa.nulls(len(counts), pa.int64())]),
+                pa.array(np.concatenate([pairs["code"].to_numpy(), counts.index.to_numpy()]), pa.int64()),
+                pa.array(np.concatenate([np.ones(len(pairs), np.int64), counts.to_numpy()]), pa.int64()),
+            ],
+            ["key", "code", "texts"],
+        )
+
+
+def disclosing_terms(texts: DataFrame, found: DataFrame, min_passages: int = MIN_PASSAGES, discloses: float = DISCLOSES) -> DataFrame:
+    """The terms that reveal an entity: (entity, term, code, disclosure).
+
+    All figures count different texts, told apart by ``key``, so copies
+    neither prove nor hide anything. Only pairs seen in at least
+    ``min_passages`` different surroundings count.
     """
-    mentions = found.select(F.explode("mentions").alias("m")).select("m.entity", "m.terms").distinct()
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_passages)
+    mentions = found.select("key", F.explode("mentions").alias("m")).select("key", "m.entity", "m.terms").distinct()
+    different = F.count_distinct(F.xxhash64("terms")).alias("surroundings")
+    with_entity = mentions.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"), different)
+    with_entity = with_entity.where(F.col("surroundings") >= min_passages).drop("surroundings")
     both = (
         mentions.join(with_entity, "entity")
-        .select("entity", "with_entity", F.explode("terms").alias("term"))
+        .select("key", "entity", "with_entity", "terms", F.explode("terms").alias("term"))
         .groupBy("entity", "with_entity", "term")
-        .agg(F.count("*").alias("both"))
-        .where(F.col("both") >= min_passages)
+        .agg(F.count_distinct("key").alias("both"), different)
+        .where(F.col("surroundings") >= min_passages)
     )
     both = written(both.withColumn("code", F.pandas_udf(_term_codes, "bigint")("term")), "personal-data-pairs")
     if both.isEmpty():
-        return both.select("entity", "term", F.lit(0.0).alias("disclosure"))
-    counts = docs.select("text").mapInArrow(_frequency_batches, "code bigint, docs bigint")
-    with_term = counts.join(both.select("code").distinct(), "code", "left_semi").groupBy("code").agg(F.sum("docs").alias("with_term"))
-    n = docs.count()
+        return both.select("entity", "term", "code", F.lit(0.0).alias("disclosure"))
+    copies = written(texts.groupBy("key").agg(F.count("*").alias("copies")), "personal-data-copies")
+    n = copies.count()
+    wanted, repeated = _marks(both.select("code")), _marks(copies.where("copies > 1").select("key"))
+    counts = texts.mapInArrow(lambda batches: _word_batches(batches, wanted, repeated), "key bigint, code bigint, texts bigint")
+    once = F.when(F.col("key").isNull(), F.sum("texts")).otherwise(1).alias("texts")
+    with_term = counts.groupBy("key", "code").agg(once).groupBy("code").agg(F.sum("texts").alias("with_term"))
     information = F.log(F.lit(float(n)) / F.col("with_entity"))
     gain = F.log(F.lit(float(n)) * F.col("both") / (F.col("with_entity") * F.greatest("with_term", "both")))
     disclosure = F.when(information > 0, gain / information).otherwise(F.lit(0.0))
-    return both.join(with_term, "code").select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= discloses)
+    return both.join(with_term, "code").select("entity", "term", "code", disclosure.alias("disclosure")).where(F.col("disclosure") >= discloses)
 
 
 def _sanitised(text: str, spans: list[tuple[int, int, int]], terms: dict[str, float]) -> tuple[list[tuple[int, int, int]], str]:
@@ -193,25 +229,29 @@ def sanitise(docs: DataFrame) -> DataFrame:
     ``spans`` lists (start, kind, end) in code points by start, then kind;
     kinds are numbered as in ``KINDS``, terms last. ``clean_text`` has
     personal data replaced by its kind. Null texts have no spans and stay
-    null. Terms are applied wherever their entity occurs; a ``doc_id`` on
-    several rows shares them.
+    null. Terms are replaced in all documents, with or without their entity.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    types = "doc_id bigint, spans array<struct<start int, kind int, end int>>, mentions array<struct<entity string, terms array<string>>>"
-    found = written(docs.mapInArrow(_span_batches, types).where("size(mentions) > 0"), "personal-data-mentions")
-    revealing = disclosing_terms(docs, found)
+    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+    types = "key bigint, mentions array<struct<entity string, terms array<string>>>"
+    found = written(texts.mapInArrow(_mention_batches, types).where("size(mentions) > 0"), "personal-data-mentions")
+    revealing = disclosing_terms(texts, found).groupBy("code", "term").agg(F.max("disclosure").alias("disclosure"))
+    revealing = written(revealing, "personal-data-revealing")
+    wanted = _marks(revealing.select("code"))
+    # Rows without an id go by their text.
+    key = F.coalesce("doc_id", F.xxhash64("text"))
     per_doc = (
-        found.select("doc_id", F.explode("mentions.entity").alias("entity"))
+        docs.select(key.alias("key"), "text")
+        .mapInArrow(lambda batches: _word_batches(batches, wanted), "key bigint, code bigint, texts bigint")
+        .select("key", "code")
         .distinct()
-        .join(revealing, "entity")
-        .groupBy("doc_id", "term")
-        .agg(F.max("disclosure").alias("disclosure"))
-        .groupBy(F.col("doc_id").alias("_of"))
+        .join(revealing, "code")
+        .groupBy(F.col("key").alias("_of"))
         .agg(F.collect_list(F.struct("term", "disclosure")).alias("terms"))
     )
     per_doc = written(per_doc, "personal-data-terms")
-    rows = docs.join(per_doc, docs["doc_id"] == per_doc["_of"], "left").select("doc_id", "text", "terms")
+    rows = docs.join(per_doc, key == per_doc["_of"], "left").select("doc_id", "text", "terms")
     return rows.mapInArrow(_clean_batches, "doc_id bigint, spans array<struct<start int, kind int, end int>>, clean_text string")
 
 

@@ -118,6 +118,24 @@ def test_words_that_stand_for_a_person_are_found(documents):
     assert found[100]["clean_text"] == rows[6][1] and found[100]["spans"] == [] and found[500]["clean_text"] is None
 
 
+def test_revealing_words_go_from_all_documents(documents):
+    # Made-up people: "Zorblax" appears around one address, and elsewhere without it.
+    rows = [(i, f"note {'abcdefgh'[i] * 4} zorblax writes from z1@mail.example today") for i in range(4)]
+    rows += [(100 + i, f"people write letters today and every day number {i}") for i in range(60)]
+    rows += [(200, "Yesterday “Zorblax” went home"), (None, "Nobody saw ZORBLAX again")]
+    found = {r["doc_id"]: r["clean_text"] for r in sanitise(documents(rows)).collect()}
+    assert "orblax" not in found[200] and "ZORBLAX" not in found[None] and "went home" in found[200]
+    assert found[100] == rows[4][1]
+
+
+def test_copies_do_not_hide_revealing_words(documents):
+    # Made-up people; one of the texts about them is copied many times.
+    rows = [(i, f"note {'abcdefgh'[i] * 4} zorblax writes from z1@mail.example today") for i in range(3)]
+    rows += [(1000 + i, rows[0][1]) for i in range(400)] + [(100 + i, f"people write letters today number {i}") for i in range(60)]
+    found = sanitise(documents(rows)).where("doc_id < 3 or doc_id >= 1000").collect()
+    assert len(found) == 403 and not any("zorblax" in r["clean_text"] for r in found)
+
+
 def test_languages_on_held_out_text(documents):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["oux", "eau", "tre"]}
