@@ -132,19 +132,18 @@ def _word_batches(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, repeate
     are only counted, under a null key.
     """
     for batch in batches:
-        vocabulary: dict[str, int] = {}
-        words, sizes = [], []
-        for text in batch.column("text").to_pylist():
-            own = set(_WORD.findall(text or ""))
-            words += [vocabulary.setdefault(w, len(vocabulary)) for w in own]
-            sizes.append(len(own))
+        # Few different tokens make up a batch, so only these are searched for words.
+        tokens = [set((text or "").split()) for text in batch.column("text").to_pylist()]
+        words = [(token, w.lower()) for token in set().union(*tokens) for w in _WORD.findall(token)]
         if not words:
             continue
-        codes = _term_codes(pd.Series([w.lower() for w in vocabulary])).to_numpy()
-        words, doc = np.array(words), np.repeat(np.arange(len(sizes)), sizes)
-        likely = _marked(wanted, codes)[words]
-        keys = batch.column("key").to_numpy(zero_copy_only=False)
-        found = pd.DataFrame({"key": keys[doc[likely]], "code": codes[words[likely]]}).drop_duplicates(["key", "code"])
+        codes = _term_codes(pd.Series([w for _, w in words])).to_numpy()
+        likely: dict[str, list[int]] = {}
+        for i in np.flatnonzero(_marked(wanted, codes)):
+            likely.setdefault(words[i][0], []).append(codes[i])
+        keys = batch.column("key").to_pylist()
+        pairs = [(key, code) for key, own in zip(keys, tokens, strict=True) for token in own & likely.keys() for code in likely[token]]
+        found = pd.DataFrame(np.array(pairs, np.int64).reshape(-1, 2), columns=["key", "code"]).drop_duplicates()
         again = np.ones(len(found), bool) if repeated is None else _marked(repeated, found["key"].to_numpy())
         counts = found["code"][~again].value_counts()
         pairs = found[again]
