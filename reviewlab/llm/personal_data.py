@@ -140,10 +140,14 @@ def _word_batches(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, repeate
         codes = _term_codes(pd.Series([w for _, w in words])).to_numpy()
         likely: dict[str, list[int]] = {}
         for i in np.flatnonzero(_marked(wanted, codes)):
-            likely.setdefault(words[i][0], []).append(codes[i])
-        keys = batch.column("key").to_pylist()
-        pairs = [(key, code) for key, own in zip(keys, tokens, strict=True) for token in own & likely.keys() for code in likely[token]]
-        found = pd.DataFrame(np.array(pairs, np.int64).reshape(-1, 2), columns=["key", "code"]).drop_duplicates()
+            likely.setdefault(words[i][0], []).append(int(codes[i]))
+        names, held, sizes = set(likely), [], []
+        for own in tokens:
+            own_codes = {code for token in own & names for code in likely[token]}
+            held += own_codes
+            sizes.append(len(own_codes))
+        keys = np.repeat(batch.column("key").to_numpy(zero_copy_only=False), sizes)
+        found = pd.DataFrame({"key": keys, "code": np.array(held, np.int64)}).drop_duplicates()
         again = np.ones(len(found), bool) if repeated is None else _marked(repeated, found["key"].to_numpy())
         counts = found["code"][~again].value_counts()
         pairs = found[again]
