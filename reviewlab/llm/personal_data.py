@@ -10,7 +10,7 @@ entity e by the share of e's information it carries,
 
 which is 0 for unrelated words and 1 for a word that stands for the entity.
 Terms above the removal threshold are cut out of the text, those above the
-disclosure threshold are replaced by their general kind, in every document:
+disclosure threshold are replaced by what they stand for, in every document:
 a nickname gives a person away also where the address is missing.
 """
 
@@ -18,15 +18,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.llm.storage import written
-from reviewlab.llm.tokens import word_hashes
+from reviewlab.llm.tokens import in_small_batches, word_hashes
 from reviewlab.session import ship_package
 from reviewlab.sources.tables import read_table
 
@@ -36,6 +38,8 @@ MIN_PASSAGES = 3
 DISCLOSES = 0.5
 REMOVED = 0.8
 MARKS = 1 << 24
+#: Up to this many revealing terms, some 50 MB, are sent to the tasks. More are joined to the texts that hold them.
+MAX_SENT_TERMS = 500_000
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -85,12 +89,20 @@ def _entity(kind: int, value: str) -> str:
     return f"{KINDS[kind]}:{value.lower() if kind < 2 else _digits(value)}"
 
 
+def _before(text: str, end: int) -> list[str]:
+    """The last words before ``end``. The search reaches back until it holds all of them whole."""
+    reach = 200
+    while True:
+        tokens = _TOKEN.findall(text, max(0, end - reach), end)
+        if len(tokens) > CONTEXT_WORDS or reach >= end:
+            return tokens[-CONTEXT_WORDS:]
+        reach *= 4
+
+
 def _around(text: str, start: int, end: int) -> list[str]:
     """The distinct lower-case words near a span, as they count for disclosure."""
-    # A window in characters bounds the search; ten ordinary words fit well within it.
-    before = _TOKEN.findall(text, max(0, start - 400), start)[-CONTEXT_WORDS:]
-    after = _TOKEN.findall(text, end, end + 400)[:CONTEXT_WORDS]
-    return sorted({w.lower() for token in before + after if "@" not in token for w in _WORD.findall(token)})
+    after = [m[0] for m in islice(_TOKEN.finditer(text, end), CONTEXT_WORDS)]
+    return sorted({w.lower() for token in _before(text, start) + after if "@" not in token for w in _WORD.findall(token)})
 
 
 _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
@@ -98,7 +110,7 @@ _MENTION = pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))]
 
 
 def _mention_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         mentions = []
         for text in batch.column("text").to_pylist():
             own = base_spans(text or "")
@@ -131,7 +143,7 @@ def _word_batches(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, repeate
     With ``repeated``, the marks of keys that may occur again, all other texts
     are only counted, under a null key.
     """
-    for batch in batches:
+    for batch in in_small_batches(batches):
         # Few different tokens make up a batch, so only these are searched for words.
         tokens = [set((text or "").split()) for text in batch.column("text").to_pylist()]
         words = [(token, w.lower()) for token in set().union(*tokens) for w in _WORD.findall(token)]
@@ -194,7 +206,7 @@ def disclosing_terms(texts: DataFrame, found: DataFrame, min_passages: int = MIN
     return both.join(with_term, "code").select("entity", "term", "code", disclosure.alias("disclosure")).where(F.col("disclosure") >= discloses)
 
 
-def _sanitised(text: str, spans: list[tuple[int, int, int]], terms: dict[str, float]) -> tuple[list[tuple[int, int, int]], str]:
+def _sanitised(text: str, spans: list[tuple[int, int, int]], terms: dict[str, tuple[float, str]]) -> tuple[list[tuple[int, int, int]], str]:
     """All spans, and the text with personal data and disclosing terms replaced."""
     if terms:
         taken = np.zeros(len(text) + 1, bool)
@@ -207,55 +219,75 @@ def _sanitised(text: str, spans: list[tuple[int, int, int]], terms: dict[str, fl
         if start < at:
             at = max(at, end)
             continue
-        label = KINDS[kind] if kind < 4 else "word"
-        removed = kind == 4 and terms[text[start:end].lower()] >= REMOVED
-        out += [text[at:start], "" if removed else f"[{label}]"]
+        disclosure, reveals = terms[text[start:end].lower()] if kind == 4 else (0.0, "")
+        label = f"{reveals} owner" if kind == 4 else KINDS[kind]
+        out += [text[at:start], "" if disclosure >= REMOVED else f"[{label}]"]
         at = end
     return spans, "".join([*out, text[at:]])
 
 
-def _clean_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, clean = [], []
-        for text, terms in zip(batch.column("text").to_pylist(), batch.column("terms").to_pylist(), strict=True):
-            own, new = _sanitised(text or "", base_spans(text or ""), {t["term"]: t["disclosure"] for t in terms or []})
-            spans.append([{"start": s, "kind": k, "end": e} for s, k, e in own])
-            clean.append(None if text is None else new)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(clean, pa.string())], ["doc_id", "spans", "clean_text"]
-        )
+def _clean_batches(batches: Iterator[pa.RecordBatch], sent: dict[str, tuple[float, str]] | None) -> Iterator[pa.RecordBatch]:
+    """Clean each text of the terms in its column ``terms`` or, where given, of all in ``sent``."""
+    for batch in in_small_batches(batches):
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        if sent is None:
+            terms = [{t["term"]: (t["disclosure"], t["reveals"]) for t in own or []} for own in batch.column("terms").to_pylist()]
+        else:
+            # Few different tokens make up a batch, so only these are looked up.
+            tokens = [set(text.split()) for text in texts]
+            revealing = {token for token in set().union(*tokens) if any(w.lower() in sent for w in _WORD.findall(token))}
+            terms = [{} if own.isdisjoint(revealing) else sent for own in tokens]
+        done = [_sanitised(text, base_spans(text), own) for text, own in zip(texts, terms, strict=True)]
+        spans = [[{"start": s, "kind": k, "end": e} for s, k, e in own] for own, _ in done]
+        clean = pa.array([new for _, new in done], pa.string())
+        clean = pc.if_else(batch.column("text").is_null(), pa.scalar(None, pa.string()), clean)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), clean], ["doc_id", "spans", "clean_text"])
+
+
+def _with_own_terms(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Add to each document the revealing terms that it may hold."""
+    wanted = _marks(revealing.select("code"))
+    # Rows without an id go by their text.
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    per_doc = (
+        docs.select(key.alias("key"), "text")
+        .mapInArrow(lambda batches: _word_batches(batches, wanted), "key bigint, code bigint, texts bigint")
+        .select("key", "code")
+        .distinct()
+        .join(revealing, "code")
+        .groupBy(F.col("key").alias("_of"))
+        .agg(F.collect_list(F.struct("term", "disclosure", "reveals")).alias("terms"))
+    )
+    per_doc = written(per_doc, "personal-data-terms")
+    return docs.join(per_doc, key == per_doc["_of"], "left").select("doc_id", "text", "terms")
 
 
-def sanitise(docs: DataFrame) -> DataFrame:
+def sanitise(docs: DataFrame, max_sent_terms: int = MAX_SENT_TERMS) -> DataFrame:
     """Per document: (doc_id, spans, clean_text).
 
     ``spans`` lists (start, kind, end) in code points by start, then kind;
     kinds are numbered as in ``KINDS``, terms last. ``clean_text`` has
     personal data replaced by its kind. Null texts have no spans and stay
     null. Terms are replaced in all documents, with or without their entity.
+    Very long texts are searched as a whole, and repeated rows alike.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
     types = "key bigint, mentions array<struct<entity string, terms array<string>>>"
     found = written(texts.mapInArrow(_mention_batches, types).where("size(mentions) > 0"), "personal-data-mentions")
-    revealing = disclosing_terms(texts, found).groupBy("code", "term").agg(F.max("disclosure").alias("disclosure"))
-    revealing = written(revealing, "personal-data-revealing")
-    wanted = _marks(revealing.select("code"))
-    # Rows without an id go by their text.
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    per_doc = (
-        docs.select(key.alias("key"), "text")
-        .mapInArrow(lambda batches: _word_batches(batches, wanted), "key bigint, code bigint, texts bigint")
-        .select("key", "code")
-        .distinct()
-        .join(revealing, "code")
-        .groupBy(F.col("key").alias("_of"))
-        .agg(F.collect_list(F.struct("term", "disclosure")).alias("terms"))
+    kind = F.substring_index("entity", ":", 1)
+    revealing = disclosing_terms(texts, found).groupBy("code", "term").agg(
+        F.max("disclosure").alias("disclosure"), F.max_by(kind, F.struct("disclosure", "entity")).alias("reveals")
     )
-    per_doc = written(per_doc, "personal-data-terms")
-    rows = docs.join(per_doc, key == per_doc["_of"], "left").select("doc_id", "text", "terms")
-    return rows.mapInArrow(_clean_batches, "doc_id bigint, spans array<struct<start int, kind int, end int>>, clean_text string")
+    revealing = written(revealing, "personal-data-revealing")
+    sent = None
+    if revealing.count() <= max_sent_terms:
+        sent = {r["term"]: (r["disclosure"], r["reveals"]) for r in revealing.select("term", "disclosure", "reveals").toLocalIterator()}
+    else:
+        docs = _with_own_terms(docs, revealing)
+    types = "doc_id bigint, spans array<struct<start int, kind int, end int>>, clean_text string"
+    return docs.mapInArrow(lambda batches: _clean_batches(batches, sent), types)
 
 
 def personal_data_job(spark: SparkSession, base: str) -> DataFrame:

@@ -50,6 +50,13 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         row = end
 
 
+def in_small_batches(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``chunk_bytes`` of ``text``, so that work on a batch fits in memory."""
+    for batch in batches:
+        for row, end, _, _ in text_chunks(batch.column("text"), chunk_bytes):
+            yield batch.slice(row, end - row)
+
+
 def run_hashes(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """One hash for each run of values; runs lie end to end and start at ``begins``."""
     lengths = np.diff(np.append(begins, len(values)))
