@@ -117,19 +117,6 @@ def test_features_fitted_on_all_rows(spark, sf0001):
     assert result.report.count() == 3
 
 
-def test_boosting_prefixes_equal_shorter_runs(spark, sf0001):
-    from reviewlab.operators import boosting
-
-    feats = notebook.featurise(notebook.notebook_data(spark, sf0001, notebook.fillable_total(spark, sf0001)), max_df=0.5)
-    long_model = notebook.one_vs_rest_boosting(12).fit(feats.train)
-    got = boosting.prefix_accuracy(long_model, feats.test, [5, 12])
-    for m in (5, 12):
-        short = notebook.one_vs_rest_boosting(m).fit(feats.train) if m != 12 else long_model
-        preds = short.transform(feats.test)
-        want = preds.where(F.col("label") == F.col("prediction")).count() / preds.count()
-        assert got[m] == pytest.approx(want)
-
-
 def test_grid_keeps_going_after_a_failed_configuration(spark, sf0001):
     path = tempfile.mkdtemp() + "/grid"
     configs = [
