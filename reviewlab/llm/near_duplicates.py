@@ -18,11 +18,13 @@ the classes found so far are compared through all tables, one document for
 each, until that links nothing more. Last come all remaining pairs.
 
 For these, every document knows its centre, the most central document that
-it shares a part with, and what it has in common with it. Two documents with
-the same centre that share no shingle outside of it have at most the smaller
-of their common parts in common, so only pairs that share such a shingle, or
-are small enough, can be similar. Documents with different centres meet in
-the tables. So no link is left out, and no group is compared pair by pair.
+it shares a part with, and what it has in common with it, which tells at once
+whether the two are similar. Two others with the same centre share at most the
+smaller of their common parts and the shingles that both have outside of the
+centre. How many of these two similar documents must share follows from their
+sizes, so it is enough to look among the rarest ones of each. Documents with
+different centres meet in the tables. So no link is left out, and no group is
+compared pair by pair.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlab.llm.storage import written
@@ -141,15 +143,25 @@ def _pairs(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
+def _reaches(shared: Column, size: Column, other_size: Column) -> Column:
+    """Whether sets of these sizes are similar if they have ``shared`` shingles in common."""
+    return shared * (100 + SIMILARITY_PERCENT) >= (size + other_size) * SIMILARITY_PERCENT
+
+
 def _centres(halves: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per node its centre: (node, centre, size, common, extra); ``extra`` is what the centre doesn't have."""
+    """Per node its centre: (node, centre, size, common, close, extra).
+
+    ``common`` counts the shared shingles, ``close`` tells whether they make the two similar and ``extra`` lists
+    the shingles that the centre doesn't have.
+    """
     each = halves.select("node", "weight", F.explode(F.concat("first", "second")).alias("half"))
     lead = each.groupBy("half").agg(F.max(F.struct("weight", "node")).alias("lead"))
     centre = each.join(lead, "half").groupBy("node").agg(F.max("lead").alias("lead")).select("node", F.col("lead.node").alias("centre"))
     of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("central"))
-    return centre.join(sets, "node").join(of_centre, "centre").select(
-        "node", "centre", F.size("shingles").alias("size"), F.size(F.array_intersect("shingles", "central")).alias("common"),
-        F.array_except("shingles", "central").alias("extra"),
+    rows = centre.join(sets, "node").join(of_centre, "centre").withColumn("extra", F.array_except("shingles", "central"))
+    size, common = F.size("shingles"), F.size("shingles") - F.size("extra")
+    return rows.select(
+        "node", "centre", size.alias("size"), common.alias("common"), _reaches(common, size, F.size("central")).alias("close"), "extra"
     )
 
 
@@ -186,22 +198,39 @@ def _relabelled(tables: DataFrame, labels: DataFrame) -> DataFrame:
 def _pairs_around_centres(centres: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs of different classes with one centre that can still be similar: (node, other)."""
     own = centres.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    other = own.select("centre", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common")])
-    extra = own.select("centre", "node", "label", "size", "common", F.explode("extra").alias("shingle"))
-    several = extra.groupBy("centre", "shingle").agg((F.min("label") < F.max("label")).alias("several")).where("several")
-    extra = extra.join(several.drop("several"), ["centre", "shingle"])
-    other_extra = extra.select("centre", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common")])
-
-    def reachable(shared: Column) -> Column:
-        # With at most m shingles shared, m / (size + other_size - m) has to reach the threshold.
-        enough = shared * (100 + SIMILARITY_PERCENT) >= (F.col("size") + F.col("other_size")) * SIMILARITY_PERCENT
-        return (F.col("label") < F.col("other_label")) & enough
-
+    figures = ["node", "label", "size", "common"]
     inside = F.least("common", "other_common")
     outside = F.least(F.col("size") - F.col("common"), F.col("other_size") - F.col("other_common"))
-    sharing = extra.join(other_extra, ["centre", "shingle"]).where(reachable(inside + outside))
-    small = own.join(other, "centre").where(reachable(inside))
-    return sharing.select("node", F.col("other_node").alias("other")).union(small.select("node", F.col("other_node").alias("other")))
+
+    def reachable(shared: Column) -> Column:
+        return _reaches(shared, F.col("size"), F.col("other_size"))
+
+    # Similar documents share at least ``needed`` extras. If the last ``needed - 1`` of each are left out, with the most
+    # frequent ones last, they still have one in common. Extras of a single class link nothing and come first.
+    extra = own.select("centre", *figures, F.explode("extra").alias("shingle"))
+    several = extra.groupBy("centre", "shingle").agg((F.min("label") < F.max("label")).alias("several"), F.count("*").alias("n")).where("several")
+    least_size = F.greatest(F.col("least_size"), F.col("size") * SIMILARITY_PERCENT / 100)
+    needed = F.ceil((F.col("size") + least_size) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - F.col("common") - 1e-6)
+    of_node = Window.partitionBy("node")
+    extra = (
+        extra.join(several.drop("several"), ["centre", "shingle"])
+        .join(own.groupBy("centre").agg(F.min("size").alias("least_size")), "centre")
+        .withColumn("after", F.count("*").over(of_node) - F.row_number().over(of_node.orderBy("n", "shingle")))
+        .where(F.col("after") >= F.greatest(needed, F.lit(1)) - 1)
+        .select("centre", "shingle", *figures)
+    )
+    other_extra = extra.select("centre", "shingle", *[F.col(c).alias(f"other_{c}") for c in figures])
+    sharing = extra.join(other_extra, ["centre", "shingle"]).where((F.col("label") < F.col("other_label")) & reachable(inside + outside))
+    # Without a shared extra, sizes decide who can be similar, and they are far fewer than documents.
+    kinds = own.groupBy("centre", "size", "common").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    other_kinds = kinds.select("centre", *[F.col(c).alias(f"other_{c}") for c in ("size", "common", "least", "most")])
+    meeting = kinds.join(other_kinds, "centre").where(reachable(inside) & (F.col("least") < F.col("other_most")))
+    other = own.select("centre", *[F.col(c).alias(f"other_{c}") for c in figures])
+    within = (
+        own.join(meeting.drop("least", "most", "other_least", "other_most"), ["centre", "size", "common"])
+        .join(other, ["centre", "other_size", "other_common"]).where("label < other_label")
+    )
+    return sharing.select("node", F.col("other_node").alias("other")).union(within.select("node", F.col("other_node").alias("other")))
 
 
 def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
@@ -209,9 +238,10 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and the
     document carrying it is the one to keep. Null, empty and blank texts have
-    no shingles and are linked with nothing. Rows that repeat a ``doc_id`` count
-    as one document, linked wherever one of its texts is. A row whose ``doc_id`` is null
-    takes its class from the others and is kept only where there are none.
+    no shingles and are linked with nothing. Very long texts are taken whole.
+    Rows that repeat a ``doc_id`` are classified by their own texts. A row whose
+    ``doc_id`` is null takes its class from the others and is kept only where
+    there are none.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -263,10 +293,11 @@ def near_duplicate_classes(docs: DataFrame, parts: int = PARTS) -> DataFrame:
     )
     leaders = diagonal.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"), F.count("*").alias("n"))
     pairs = diagonal.join(leaders.where("n > 1"), "key").where("node <> leader").select(*_pairs("node", "leader")).distinct()
-    labels = connected(_similar(pairs, sets))
+    centres = written(_centres(halves, sets), "near-duplicates-centres")
+    close = centres.where("close and node <> centre").select(*_pairs("node", "centre"))
+    labels = connected(_similar(pairs, sets).union(close))
 
     # All tables, for documents with different centres: class by class while that finds links, then every pair.
-    centres = written(_centres(halves, sets), "near-duplicates-centres")
     tables = _open_tables(halves, labels, centres, parts)
     everyone = False
     while not everyone and not tables.isEmpty():
@@ -301,7 +332,17 @@ def near_duplicate_classes_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies of documents that stay; columns and texts are unchanged."""
-    gone = near_duplicate_classes(docs).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
+    """``docs`` without the near copies of documents that stay; columns and texts are unchanged.
+
+    Every row counts, also without a ``doc_id`` or with a repeated one. Rows that
+    are equal in both ``doc_id`` and ``text`` stay or go together.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select("doc_id")
+    repeated = written(repeated, "near-duplicates-repeated-ids")
+    row = F.col("doc_id").cast("bigint")
+    if not repeated.isEmpty():
+        # Ids that don't tell rows apart give way to hashes.
+        row = F.xxhash64("doc_id", "text")
+    gone = near_duplicate_classes(docs.select(row.alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
     gone = written(gone, "near-duplicates-copies")
-    return docs.join(gone, docs["doc_id"] == gone["copy_id"], "left_anti")
+    return docs.join(gone, row == gone["copy_id"], "left_anti")

@@ -57,3 +57,24 @@ def test_one_document_of_each_group_stays_with_its_columns(documents):
 
 def test_empty_table(documents):
     assert near_duplicate_classes(documents([])).count() == 0
+
+
+def test_no_text_is_lost_under_repeated_ids(documents):
+    a, b = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    kept = drop_near_duplicates(documents([(3, b), (7, b), (7, a), (9, a), (None, a), (None, None), (5, "")])).collect()
+    assert sorted(r["text"] or "" for r in kept) == ["", "", a, b]
+
+
+def test_large_groups_around_one_text_match_brute_force(documents):
+    # Copies with many edits, some of them cut short: similar to some others, but not to the text in their middle.
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(160):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.choice([0, 1, 3, 4, 5, 6])):
+            copy[at] = rng.choice("xyz")
+        rows.append((i, " ".join(copy[: rng.choice([120, 120, 80, 78])])))
+    expected, _ = brute_force(rows)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicate_classes(documents(rows)).collect()}
+    assert [found[i] for i, _ in rows] == expected
