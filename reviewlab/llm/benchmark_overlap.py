@@ -13,6 +13,10 @@ region, and all of them lie on neighbouring diagonals (position in the
 document minus position in the segment). So shared q-grams are counted per
 segment in overlapping bands of diagonals, only bands that reach the bound
 are kept, and these are verified by an edit-distance alignment within the band.
+
+Items too short for that have to occur unchanged: those of 12 to 23 characters
+anywhere, shorter ones as the whole of a document, since a few letters prove
+nothing within a longer text.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ SEGMENT_CHARS = 100
 #: Segments of short items are two thirds of the item, but not so short that common phrases match.
 LEAST_SEGMENT_CHARS = 50
 EDITS_PER_CHARS = 20
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 1_000_000
 CHUNK_CHARS = 2_000_000
 
 #: Powers 1, 2 and 4 of one odd number, modulo 2**64.
@@ -71,14 +75,17 @@ class Segments:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.item, self.codes, grams, owner, place = [], [], [], [], []
+        self.whole: dict[bytes, list[int]] = {}
         for item_id, text in items:
             codes = folded(text or "")[0]
             codes = codes[: len(codes) - (len(codes) > 0 and codes[-1] == 32)]
+            if 0 < len(codes) < GRAM:
+                self.whole.setdefault(codes.tobytes(), []).append(item_id)
             length = min(SEGMENT_CHARS, max(LEAST_SEGMENT_CHARS, len(codes) * 2 // 3))
             last = max(0, len(codes) - length)
             for begin in sorted({*range(0, last, length // 4), last}):
                 part = codes[begin : begin + length]
-                if len(part) < 2 * GRAM:
+                if len(part) < GRAM:
                     continue
                 own = _grams(part)
                 grams.append(own)
@@ -142,7 +149,8 @@ def banded_alignment(pattern: np.ndarray, text: np.ndarray, begin: int, width: i
         new[better], new_start[better] = dropped[better], np.append(start[1:], 0)[better]
         run = np.minimum.accumulate(new - shift)
         source = np.maximum.accumulate(np.where(new - shift == run, shift, 0))
-        cost, start = np.minimum(run + shift, far), new_start[source]
+        # Inserted characters must not run past the end of the text.
+        cost, start = np.where(position < len(text), np.minimum(run + shift, far), far), new_start[source]
         if cost.min() > limit:
             return None
     best = int(cost.argmin())
@@ -166,7 +174,7 @@ def _matches(ids: list[int], texts: list[str], segments: Segments) -> pa.RecordB
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     codes, at = folded("\0".join(texts))
     doc_starts = np.searchsorted(at, begins)
-    if len(codes) >= GRAM:
+    if len(codes) >= GRAM and segments.codes:
         for segment, diagonal in zip(*segments.regions(codes), strict=True):
             pattern, edits = segments.codes[segment], int(segments.edits[segment])
             middle = min(max(diagonal + edits + len(pattern) // 2, 0), len(codes) - 1)
@@ -181,6 +189,13 @@ def _matches(ids: list[int], texts: list[str], segments: Segments) -> pa.RecordB
             best = hits.get((doc, segment))
             hits[doc, segment] = (min(cost, best[0]), min(place[0], best[1]), max(place[1], best[2])) if best else (cost, *place)
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for doc in np.flatnonzero(np.diff(doc_starts) < GRAM + 3) if segments.whole else ():
+        inside = np.arange(doc_starts[doc], doc_starts[doc + 1])
+        inside = inside[(codes[inside] != 32) & (codes[inside] != 0)]
+        if len(inside):
+            first, last = inside[0], inside[-1]
+            for item in segments.whole.get(codes[first : last + 1].tobytes(), ()):
+                found[doc, item] = 0, int(at[first] - begins[doc]), int(at[last] - begins[doc]) + 1
     for (doc, segment), (cost, start, end) in hits.items():
         key = doc, segments.item[segment]
         best = found.get(key, (cost, start, end))
@@ -200,10 +215,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` and ``end`` are the outermost characters of the matching
     regions in the document, ``edits`` the most edits that any of the matching
-    segments needs. Items
-    and documents with fewer than 24 compared characters match nothing, like
-    null and empty texts. Repeated documents are each reported. The benchmark
-    is sent to the tasks in blocks of about 8 million characters, with one
+    segments needs. Null and empty texts match nothing. Repeated documents are
+    each reported, and very long ones are searched as a whole. The benchmark
+    is sent to the tasks in blocks of about a million characters, with one
     pass over the documents for each.
     """
     ship_package(docs.sparkSession)
@@ -216,7 +230,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         segments = Segments([tuple(r) for r in own.collect()])
-        if segments.codes:
+        if segments.codes or segments.whole:
             some = docs.mapInArrow(lambda batches, s=segments: _match_batches(batches, s), schema)
             found = some if found is None else found.union(some)
     return found if found is not None else docs.sparkSession.createDataFrame([], schema)
@@ -230,7 +244,12 @@ def benchmark_matches_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; columns and texts are unchanged."""
-    leaks = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
+    """``docs`` without the texts that contain a benchmark item; columns and texts are unchanged.
+
+    Texts are told apart by a hash, so rows without a ``doc_id`` or with a
+    repeated one are judged like all others.
+    """
+    text = F.xxhash64("text")
+    leaks = benchmark_matches(docs.select(text.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaking_text")).distinct()
     leaks = written(leaks, "benchmark-leaks")
-    return docs.join(leaks, docs["doc_id"] == leaks["leaking_id"], "left_anti")
+    return docs.join(leaks, text == leaks["leaking_text"], "left_anti")
