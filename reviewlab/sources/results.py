@@ -33,6 +33,23 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def promote(spark: SparkSession, path: str, model_path: str) -> None:
+    """Make a saved model the current one under ``path``.
+
+    The new entry appears as one file or not at all, so readers find either
+    the old model or the new one.
+    """
+    entry = spark.createDataFrame([(model_path,)], "model string").withColumn("promoted_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/promotions")
+
+
+def current_model(spark: SparkSession, path: str) -> str | None:
+    """Where the model promoted last under ``path`` is saved; None before the first one."""
+    entries = read_if_exists(spark, f"{path}/promotions")
+    last = None if entries is None else entries.orderBy(F.desc("promoted_at")).first()
+    return last["model"] if last else None
+
+
 def report_lines(report: DataFrame) -> DataFrame:
     """Run report rows as readable text lines (one ``value`` column), for a plain-text log.
 
