@@ -95,8 +95,8 @@ def fit_language_model(
     """Learn from the columns text and lang; None where no row has both.
 
     Document frequencies cover every row. Centroids are fitted on
-    about ``sample_per_language`` whole texts of each language, drawn by a
-    hash of the text, so copies are drawn together.
+    about ``sample_per_language`` different whole texts of each language,
+    drawn by a hash of the text.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
@@ -110,10 +110,11 @@ def fit_language_model(
     if not found[-1]:
         return None
     idf = np.log((1 + found[-1]) / (1 + found[:-1])).astype(np.float32) + np.float32(1)
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    # Copies count once, so that a language full of them is drawn from like any other.
+    sizes = {r["lang"]: r["count"] for r in docs.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_per_language / n))])
-    sample = docs.where(drawn < share[F.col("lang")])
+    sample = docs.where(drawn < share[F.col("lang")]).select("text", "lang").distinct()
     vectors: dict[str, list[np.ndarray]] = {}
     for lang, vector in sample.mapInArrow(lambda batches: _vector_batches(batches, idf), "lang string, vector binary").collect():
         vectors.setdefault(lang, []).append(np.frombuffer(vector, np.float16))

@@ -151,6 +151,15 @@ def test_languages_on_held_out_text(documents):
     assert fit_language_model(table.where("false")) is None
 
 
+def test_copies_do_not_hide_a_language(documents):
+    rng = random.Random(7)
+    syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ei"]}
+    rows = [(i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(20)), lang) for i, lang in enumerate(["aa", "bb"] * 30)]
+    rows += [(1000 + i, rows[1][1], "bb") for i in range(3000)]
+    model = fit_language_model(documents(rows, "doc_id bigint, text string, lang string"), sample_per_language=20)
+    assert set(model.languages) == {"aa", "bb"}
+
+
 def test_archived_records_come_back_exactly(spark, documents, tmp_path):
     rows = [(1, "http://a.example/", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, ""), (4, "http://c.example/", None),
             (5, "http://d.example/", "own"), (5, "http://d.example/", "own")]
