@@ -1,19 +1,22 @@
 """Katz backoff language model: learned from a corpus and used to score it.
 
-A text is the product of its tokens' probabilities, each given the token
-before. A pair seen in training has its discounted share of the occurrences
-of its first word. For other pairs the mass set free by the discounts is
-dealt out by how frequent the second word is, with a weight for each first
-word that makes its probabilities sum to exactly one. Counts up to 5 are
-discounted by Good and Turing's estimate; larger ones give up a hundredth of
-an occurrence, so that every word can be followed by something new.
+A text is the product of its tokens' probabilities, each given the tokens
+before, up to ``order`` in a row. A run of tokens seen in training has its
+discounted share of the occurrences of its history. For other runs the mass
+set free by the discounts is dealt out by the model of the next shorter
+history, with a weight for each history that makes its probabilities sum to
+exactly one; that model backs off in the same way, down to single words.
+Counts up to 5 are discounted by Good and Turing's estimate, for each length
+on its own; larger ones give up a hundredth of an occurrence, so that
+everything can be followed by something new.
 
 Documents are dealt into batches of a few megabytes. A batch sends each
-distinct word and pair once, with its count, to the partition of the count
-table that its hash belongs to, and gets the corpus count back. So a word or
-pair that fills a third of the corpus costs one entry per batch. Discount
-sums per first word, backoff requests and documents are then stored as the
-partitions of one table, from which the backoff weights follow by aggregation.
+distinct run once, with its count, to the partition of the count table that
+its hash belongs to, and gets the corpus count back. So a word or run that
+fills a third of the corpus costs one entry per batch. The corpus counts are
+stored by batch. Discount sums per history, backoff requests and documents are
+then stored as the partitions of one table, from which the backoff weights
+follow by aggregation.
 """
 
 from __future__ import annotations
@@ -23,16 +26,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlab.llm.storage import written
 from reviewlab.llm.tokens import mix, text_chunks, word_hashes
 from reviewlab.session import output_dir, ship_package
 from reviewlab.sources.tables import read_table
 
 BATCH_BYTES = 8_000_000
+ORDER = 2
 DISCOUNTED = 5
 TAIL_DISCOUNT = 0.01
 BASE_ADDED = 0.1
-#: The token that closes every text, and the one that stands before its first word.
-END, BEGIN = np.uint64(2), np.uint64(4)
+#: The lowest bits of a key tell the length of its run, less one.
+_LENGTH = np.uint64(7)
+MAX_ORDER = 8
+#: The token that closes every text, and the history of its first word.
+END, BEGIN = np.uint64(8), np.uint64(16)
 
 _STATS = DISCOUNTED + 3
 _REQUEST = "batch bigint, shard bigint, keys binary, counts binary"
@@ -49,33 +57,41 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens with their closing ones, the token before each, and the number per document."""
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens with their closing ones, and the number per document."""
     words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for chunk in texts.chunks:
         for _, _, data, offsets in text_chunks(chunk):
             own, per_doc = word_hashes(data, offsets)
-            words.append(np.insert(own & ~np.uint64(1), np.cumsum(per_doc), END))
+            words.append(np.insert(own & ~_LENGTH, np.cumsum(per_doc), END))
             sizes.append(per_doc + 1)
-    token, size = np.concatenate(words), np.concatenate(sizes)
-    before = np.roll(token, 1)
-    before[np.cumsum(size) - size] = BEGIN
-    return token, before, size
+    return np.concatenate(words), np.concatenate(sizes)
 
 
-def _keys(token: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Keys of the words, which are even, and of the pairs, which are odd."""
-    return np.concatenate([token, mix(before * np.uint64(0x9E3779B97F4A7C15) + token) | np.uint64(1)])
+def _after_first(values: np.ndarray, size: np.ndarray, first: int | np.uint64) -> np.ndarray:
+    """The value of the token before; ``first`` for the first token of each document."""
+    before = np.roll(values, 1)
+    before[np.cumsum(size) - size] = first
+    return before
 
 
-def _request(table: pa.Table, shards: int) -> pa.Table:
+def _runs(token: np.ndarray, size: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys of the runs of 1 to ``order`` tokens that end at each token, and of the histories of all but the first."""
+    keys, histories = [token], []
+    for length in range(1, order):
+        histories.append(_after_first(keys[-1], size, BEGIN | np.uint64(length - 1)))
+        keys.append(mix(histories[-1] * np.uint64(0x9E3779B97F4A7C15) + token) & ~_LENGTH | np.uint64(length))
+    return keys, histories
+
+
+def _request(table: pa.Table, shards: int, order: int) -> pa.Table:
     """What a batch asks the count table: its distinct keys and their training counts, by partition.
 
     Keys are sorted and sent as steps from one to the next, whose upper bytes are mostly zero.
     """
-    token, before, size = _tokens(table["text"])
-    learn = np.tile(np.repeat(table["learn"].to_numpy(), size), 2)
-    keys, which = np.unique(_keys(token, before), return_inverse=True)
+    token, size = _tokens(table["text"])
+    learn = np.tile(np.repeat(table["learn"].to_numpy(), size), order)
+    keys, which = np.unique(np.concatenate(_runs(token, size, order)[0]), return_inverse=True)
     counts = np.bincount(which[learn], minlength=len(keys))
     step = (1 << 64) // shards + 1
     cuts = np.searchsorted(keys, np.array([s * step for s in range(shards)], np.uint64)).tolist() + [len(keys)]
@@ -90,12 +106,12 @@ def _request(table: pa.Table, shards: int) -> pa.Table:
     )
 
 
-def _reply(table: pa.Table) -> pa.Table:
+def _reply(table: pa.Table, order: int) -> pa.Table:
     """Corpus counts for every batch that asked, doubled, plus one in the batch that speaks for the key.
 
-    ``stats`` holds, for words and then for pairs, the number of keys seen
-    once, twice and so on, all keys seen and their occurrences; only the
-    first row carries it.
+    ``stats`` holds, for each length of run, the number of keys seen once,
+    twice and so on, all keys seen and their occurrences; only the first row
+    carries it.
     """
     parts = [np.cumsum(_numbers(k).view(np.uint64)) for k in table["keys"].to_pylist()]
     counts = np.concatenate([_numbers(c) for c in table["counts"].to_pylist()])
@@ -106,8 +122,8 @@ def _reply(table: pa.Table) -> pa.Table:
     speaks[seen[np.unique(which[seen], return_index=True)[1]]] = 1
     answer = np.split(totals[which] * 2 + speaks, np.cumsum([len(p) for p in parts])[:-1])
     stats = []
-    for pairs in (False, True):
-        own = totals[((keys & np.uint64(1)) == 1) == pairs]
+    for length in range(order):
+        own = totals[(keys & _LENGTH) == length]
         few = np.bincount(own[own <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]
         stats += [*few.tolist(), int((own > 0).sum()), int(own.sum())]
     return pa.table(
@@ -136,48 +152,54 @@ def _discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return np.where(counts <= DISCOUNTED, counts * kept[np.minimum(counts, DISCOUNTED)], counts - TAIL_DISCOUNT)
 
 
-def _evaluate(docs: pa.Table, replies: pa.Table) -> pa.Table:
+def _evaluate(docs: pa.Table, replies: pa.Table, order: int) -> pa.Table:
     """Everything about a batch but the backoff weights, which need all batches.
 
     Rows of three kinds: ``document`` (a: score so far, b: base score),
-    ``context`` (a word's share of freed mass and of its followers'
-    frequencies) and ``backoff`` (how often a document needs a word's weight).
+    ``context`` (the mass that the followers of a history set free, and what
+    the shorter history gives them) and ``backoff`` (how often a document needs a history's
+    weight).
     """
-    token, before, size = _tokens(docs["text"])
-    keys, example, which = np.unique(_keys(token, before), return_index=True, return_inverse=True)
+    token, size = _tokens(docs["text"])
+    runs, histories = _runs(token, size, order)
+    keys, example, which = np.unique(np.concatenate(runs), return_index=True, return_inverse=True)
+    del runs
     replies = replies.sort_by("shard")
     answer = np.concatenate([_numbers(c) for c in replies["counts"].to_pylist()])
     totals, speaks = answer >> 1, (answer & 1).astype(bool)
-    stats = np.array(replies["stats"][0].as_py())
-    of_words, of_pairs = discounts(stats[:_STATS]), discounts(stats[_STATS:])
-    vocabulary, total = int(stats[_STATS - 2]), int(stats[_STATS - 1])
+    stats = np.array(replies["stats"][0].as_py()).reshape(order, _STATS)
+    vocabulary, total = int(stats[0, -2]), int(stats[0, -1])
 
     n = len(token)
     doc = np.repeat(np.arange(len(size)), size)
-    word, pair = totals[which[:n]], totals[which[n:]]
-    texts = totals[which[np.cumsum(size)[0] - 1]]
-    context = np.roll(word, 1)
-    context[np.cumsum(size) - size] = texts
+    word = count = totals[which[:n]]
+    texts = totals[which[size[0] - 1]]
     # One unknown word stands for all; it has the mass that the discounts leave.
-    freed = np.dot(stats[:DISCOUNTED], np.arange(1, DISCOUNTED + 1) * (1 - of_words[1:]))
-    freed += TAIL_DISCOUNT * (vocabulary - stats[:DISCOUNTED].sum())
-    frequency = np.where(word > 0, _discounted(word, of_words), freed if total else 1.0) / max(total, 1)
-    share = np.where(pair > 0, _discounted(pair, of_pairs) / np.maximum(context, 1), frequency)
+    kept = discounts(stats[0])
+    freed = np.dot(stats[0, :DISCOUNTED], np.arange(1, DISCOUNTED + 1) * (1 - kept[1:]))
+    freed += TAIL_DISCOUNT * (vocabulary - stats[0, :DISCOUNTED].sum())
+    share = np.where(word > 0, _discounted(word, kept), freed if total else 1.0) / max(total, 1)
     base = np.log10((word + BASE_ADDED) / (total + BASE_ADDED * (vocabulary + 1)))
 
-    own = np.flatnonzero(speaks & (keys & np.uint64(1) == 1))
-    at = example[own] - n
-    first, group = np.unique(before[at], return_inverse=True)
-    lost = np.bincount(group, (pair[at] - _discounted(pair[at], of_pairs)) / np.maximum(context[at], 1), len(first))
-    followers = np.bincount(group, frequency[at], len(first))
-
-    needs = np.flatnonzero((pair == 0) & (context > 0))
-    order = np.lexsort((before[needs], doc[needs]))
-    needs = needs[order]
-    new = np.ones(len(needs), bool)
-    new[1:] = (before[needs[1:]] != before[needs[:-1]]) | (doc[needs[1:]] != doc[needs[:-1]])
-    times = np.diff(np.append(np.flatnonzero(new), len(needs)))
-    needs = needs[new]
+    contexts, requests = [], []
+    for length, history in enumerate(histories, 1):
+        kept, shorter = discounts(stats[length]), share
+        context = _after_first(count, size, texts)
+        count = totals[which[length * n : (length + 1) * n]]
+        share = np.where(count > 0, _discounted(count, kept) / np.maximum(context, 1), shorter)
+
+        # A run seen in training has its own share in the shorter model too, so no weight is needed here.
+        at = example[speaks & (keys & _LENGTH == length)] - length * n
+        first, group = np.unique(history[at], return_inverse=True)
+        lost = count[at] / np.maximum(context[at], 1) - share[at]
+        contexts.append((first, np.bincount(group, lost, len(first)), np.bincount(group, shorter[at], len(first))))
+
+        needs = np.flatnonzero((count == 0) & (context > 0))
+        needs = needs[np.lexsort((history[needs], doc[needs]))]
+        new = np.ones(len(needs), bool)
+        new[1:] = (history[needs[1:]] != history[needs[:-1]]) | (doc[needs[1:]] != doc[needs[:-1]])
+        times = np.diff(np.append(np.flatnonzero(new), len(needs)))
+        requests.append((history[needs[new]], doc[needs[new]], times))
 
     batch = docs["batch"][0].as_py()
     rows = (batch << 32) + np.arange(len(size))
@@ -197,20 +219,26 @@ def _evaluate(docs: pa.Table, replies: pa.Table) -> pa.Table:
         [
             part("document", len(size), row=number(rows), doc_id=docs["doc_id"].combine_chunks(), held_out=docs["held_out"].combine_chunks(),
                  n_tokens=number(size), n_known=number(np.bincount(doc, word > 0, len(size))), a=sums(np.log10(share)), b=sums(base)),
-            part("context", len(first), key=number(first), a=pa.array(lost, pa.float64()), b=pa.array(followers, pa.float64())),
-            part("backoff", len(needs), key=number(before[needs]), row=number(rows[doc[needs]]), a=pa.array(times.astype(float))),
+            *[part("context", len(first), key=number(first), a=pa.array(lost, pa.float64()), b=pa.array(below, pa.float64()))
+              for first, lost, below in contexts],
+            *[part("backoff", len(key), key=number(key), row=number(rows[own]), a=pa.array(times.astype(float)))
+              for key, own, times in requests],
         ]
     )
 
 
-def katz_scores(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: str = "held_out", order: int = ORDER) -> DataFrame:
     """Learn from the documents where ``held_out`` is false and score all of them.
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score), one row for each row of ``docs``. A null text is empty, which
     leaves its closing token. Without any training text all tokens are
-    unknown and ``score`` is 0, as the one unknown word takes all the mass.
+    unknown and ``score`` is 0, as the one unknown word takes all the mass. A
+    very long text is read whole, in a batch that grows with it. ``order`` is
+    the longest run of tokens that is counted, from 1 to 8.
     """
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     spark = docs.sparkSession
     ship_package(spark)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -220,12 +248,12 @@ def katz_scores(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     batches = size // BATCH_BYTES + 1
     placed = docs.withColumns({"learn": ~F.col("held_out"), "batch": F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches))})
-    requests = placed.groupBy("batch").applyInArrow(lambda table: _request(table, batches), _REQUEST)
-    replies = requests.groupBy("shard").applyInArrow(_reply, _REPLY)
-    stats = replies.agg(F.array(*[F.sum(F.col("stats")[i]) for i in range(2 * _STATS)]).alias("stats")).scalar()
-    replies = replies.select("batch", "shard", "counts", stats.alias("stats"))
+    requests = placed.groupBy("batch").applyInArrow(lambda table: _request(table, batches, order), _REQUEST)
+    replies = written(requests.groupBy("shard").applyInArrow(lambda table: _reply(table, order), _REPLY), "katz-counts")
+    stats = replies.agg(F.array(*[F.coalesce(F.sum(F.col("stats")[i]), F.lit(0)) for i in range(order * _STATS)]).alias("stats")).first()["stats"]
+    replies = replies.select("batch", "shard", "counts", F.lit(stats).cast("array<bigint>").alias("stats"))
     path = output_dir(spark, "katz-model")
-    results = placed.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(_evaluate, _RESULT)
+    results = placed.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(lambda own, counts: _evaluate(own, counts, order), _RESULT)
     results.write.partitionBy("kind").parquet(path)
 
     stored = spark.read.schema(_RESULT).parquet(path)

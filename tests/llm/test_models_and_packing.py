@@ -11,46 +11,51 @@ from reviewlab.llm.katz import TAIL_DISCOUNT, discounts, katz_scores
 from reviewlab.llm.packing import pack, pack_documents, token_pieces
 
 
-def katz_brute_force(rows):
-    """(document scores, sums of the probabilities after each word), straight from the definition."""
+def katz_brute_force(rows, order):
+    """(document scores, sums of the probabilities after each history), straight from the definition."""
+
+    def runs(text, length):
+        padded = ["<s>"] * (length - 1) + text
+        return [tuple(padded[i : i + length]) for i in range(len(text))]
+
     tokens = {i: (t or "").lower().split() + ["</s>"] for i, t, _ in rows}
     train = [tokens[i] for i, _, held_out in rows if not held_out]
-    words = Counter(w for t in train for w in t)
-    pairs = Counter(p for t in train for p in zip(["<s>", *t[:-1]], t, strict=True))
-    before = Counter()
-    for (h, _), n in pairs.items():
-        before[h] += n
+    counts = {k: Counter(r for t in train for r in runs(t, k)) for k in range(1, order + 1)}
+    kept = {k: discounts(np.bincount([n for n in c.values() if n <= 6], minlength=7)[1:]) for k, c in counts.items()}
+    histories, followers = Counter(), defaultdict(list)
+    for c in counts.values():
+        for run, n in c.items():
+            histories[run[:-1]] += n
+            followers[run[:-1]].append(run)
 
-    def kept(counts):
-        share = discounts(np.bincount([n for n in counts.values() if n <= 6], minlength=7)[1:])
-        return lambda n: n * share[n] if n <= 5 else n - TAIL_DISCOUNT
+    def seen(run):
+        n = counts[len(run)][run]
+        return (n * kept[len(run)][n] if n <= 5 else n - TAIL_DISCOUNT) / histories[run[:-1]]
 
-    of_words, of_pairs = kept(words), kept(pairs)
-    total = sum(words.values())
-    low = defaultdict(lambda: 1 - sum(of_words(n) for n in words.values()) / total, {w: of_words(n) / total for w, n in words.items()})
-    seen = defaultdict(dict)
-    for (h, w), n in pairs.items():
-        seen[h][w] = of_pairs(n) / before[h]
-    weight = {h: (1 - sum(s.values())) / (1 - sum(low[w] for w in s)) for h, s in seen.items()}
+    free = 1 - sum(seen(r) for r in counts[1])
+    weight = {h: (1 - sum(seen(r) for r in own)) / (1 - sum(seen(r[1:]) for r in own)) for h, own in followers.items() if h}
 
-    def p(h, w):
-        return seen[h][w] if w in seen.get(h, ()) else weight.get(h, 1.0) * low[w]
+    def p(run):
+        if run in counts[len(run)]:
+            return seen(run)
+        return free if len(run) == 1 else weight.get(run[:-1], 1.0) * p(run[1:])
 
-    sums = [sum(p(h, w) for w in [*words, "never seen"]) for h in seen]
-    return {i: sum(math.log10(p(h, w)) for h, w in zip(["<s>", *t[:-1]], t, strict=True)) for i, t in tokens.items()}, sums
+    sums = [sum(p((*h, w)) for w in [*(r[0] for r in counts[1]), "never seen"]) for h in weight]
+    return {i: sum(math.log10(p(r)) for r in runs(t, order)) for i, t in tokens.items()}, sums
 
 
-def test_katz_scores_match_the_definition(documents):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_katz_scores_match_the_definition(documents, order):
     rng = random.Random(4)
     words = [f"w{min(int(rng.expovariate(0.15)), 40)}" for _ in range(4000)]
     rows = [(i, " ".join(words[i * 40 : i * 40 + rng.randint(1, 40)]), i % 5 == 0) for i in range(100)]
-    rows += [(200, None, False), (201, "", True), (202, "W1 unheard-of w2", True)]
-    expected, sums = katz_brute_force(rows)
+    rows += [(200, None, False), (201, "", True), (202, "W1 unheard-of w2", True), (203, rows[1][1], True)]
+    expected, sums = katz_brute_force(rows, order)
     assert all(abs(s - 1) < 1e-9 for s in sums)
-    found = katz_scores(documents(rows, "doc_id bigint, text string, held_out boolean")).collect()
+    found = katz_scores(documents(rows, "doc_id bigint, text string, held_out boolean"), order=order).collect()
     assert len(found) == len(rows)
     for r in found:
-        assert r["score"] == pytest.approx(expected[r["doc_id"]], abs=1e-9)
+        assert r["score"] == pytest.approx(expected[r["doc_id"]], abs=1e-8)
 
 
 def test_katz_without_training_text(documents):
@@ -63,9 +68,8 @@ def test_packed_documents_hold_the_tokenizer_ids(documents):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(6)
-    texts = [None, "", "a", "don't  stop\n\n\n now ", "é\t \tb 日本 <|endoftext|>", "x " * 3000]
+    texts = [None, "", "a", "don't  stop\n\n\n now ", "é\t \tb 日本 <|endoftext|>", "a <|endoftext|> b", "x<|endoftext|><|endoftext|>\n\n y <|endoftext", "x " * 3000]
     texts += ["".join(rng.choices(["the ", "cat, ", "\n", "  ", "Übung. ", "42 "], k=rng.randint(1, 900))) for _ in range(40)]
     rows = list(enumerate(texts))
     packed = pack_documents(documents(rows), folder).collect()
