@@ -20,6 +20,8 @@ from reviewlab.llm.tokens import run_hashes
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stands between texts; where a text has it, it is one token, numbered after all others.
+TEXT_END = "<|endoftext|>"
 KEPT_WORDS = 1_000_000
 MAX_KEPT_BYTES = 60
 
@@ -39,7 +41,9 @@ class _Known(dict):
         if parts := _PUNCTUATED.fullmatch(word):
             ids = self[parts[1]] + self[parts[2]]
         else:
-            ids = np.array(self.encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
+            text = word.decode()
+            found = self.encoding.encode(text, allowed_special="all") if TEXT_END in text else self.encoding.encode_ordinary(text)
+            ids = np.array(found, np.uint32).tobytes()
         if len(word) <= MAX_KEPT_BYTES:
             if len(self) >= KEPT_WORDS:
                 self.clear()
@@ -65,7 +69,8 @@ class Tokenizer:
     def __init__(self, folder: str):
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.known = _Known(tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
+        special = {TEXT_END: len(ranks)}
+        self.known = _Known(tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special))
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all documents end to end, and their number per document."""
