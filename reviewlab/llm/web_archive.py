@@ -4,8 +4,9 @@ Each distinct payload is stored once, under its SHA-256 digest. The exact
 WARC header of every record is stored separately and points to its payload,
 so the original records come back, byte for byte, through a join.
 
-The first capture kept of a payload is a ``response`` record; later sightings
-are ``revisit`` records that refer to it.
+One capture of a payload is a ``response`` record; the others are ``revisit``
+records that refer to it. Pages come without their HTTP head, so responses get
+a minimal one, which is stored with the record's header.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlab.llm.storage import written
 from reviewlab.session import output_dir
 from reviewlab.sources.tables import read_table
 
@@ -27,41 +29,54 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def _header(kind: Column) -> Column:
-    """The header block of a record, ending in its blank line."""
+    """The header block of a record and, for responses, the HTTP head; each ends in its blank line."""
+    page = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("unknown")))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    http = F.concat(
+        F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("n_bytes").cast("string"), F.lit("\r\n\r\n")
+    )
+    revisit = kind == "revisit"
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), kind),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
-        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")),
+        F.concat(F.lit("WARC-Record-ID: <"), F.col("record"), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Target-URI: "), F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), page)),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
-        F.when(kind == "revisit", F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        F.when(kind == "revisit", F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("owner").cast("string"), F.lit(">"))),
-        F.lit("Content-Type: text/html; charset=utf-8"),
-        F.concat(F.lit("Content-Length: "), F.when(kind == "revisit", F.lit(0)).otherwise(F.col("n_bytes")).cast("string")),
+        F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
+        F.when(revisit, F.concat(F.lit("WARC-Refers-To: <"), F.col("owner.record"), F.lit(">"))),
+        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Length: "), F.when(revisit, F.lit(0)).otherwise(F.octet_length(http) + F.col("n_bytes")).cast("string")),
     ]
-    return F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
+    return F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), F.when(revisit, F.lit("")).otherwise(http))
 
 
 def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
-    """Archive a table of page_id, url and html under ``path``.
+    """Archive a table of page_id, url and html under ``path``, one record per row.
 
-    A null html is an empty payload and a null url gives no target line. Of
-    the records with equal payloads the one with the largest page_id is the
-    response. Payloads under ``min_revisit_bytes`` are never revisited. Rows
-    that repeat a page_id together with its payload are one record.
+    A null html is an empty payload, and a page without a url is named by its
+    page_id. Of the records with equal payloads the one with the largest
+    page_id is the response; rows that share this page_id all are, and so are
+    rows without a page_id. Payloads under ``min_revisit_bytes`` are never
+    revisited. The record date is the time of archiving.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
-    facts = pages.select(
-        "page_id", "url", "digest", F.octet_length("payload").cast("bigint").alias("n_bytes"), base32_sha1(F.col("payload")).alias("sha1")
+    record = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("unknown")), F.lit(":"), F.uuid())
+    # Stored first, since a second reading would draw other record ids.
+    facts = written(
+        pages.select(
+            "page_id", "url", "digest", F.octet_length("payload").cast("bigint").alias("n_bytes"),
+            base32_sha1(F.col("payload")).alias("sha1"), record.alias("record"),
+        ),
+        "web-archive-records",
     )
-    owners = facts.groupBy("digest").agg(F.max("page_id").alias("owner"))
+    owners = facts.groupBy("digest").agg(F.max(F.struct("page_id", "record")).alias("owner"))
     kind = F.when(
-        (F.col("page_id") == F.col("owner")) | (F.col("n_bytes") < min_revisit_bytes) | F.col("page_id").isNull(), "response"
+        (F.col("page_id") == F.col("owner.page_id")) | (F.col("n_bytes") < min_revisit_bytes) | F.col("page_id").isNull(), "response"
     ).otherwise("revisit")
-    records = facts.join(owners, "digest").dropDuplicates(["page_id", "digest"])
-    records.select("page_id", "digest", _header(kind).alias("header")).write.parquet(f"{path}/headers")
+    facts.join(owners, "digest").select("page_id", "digest", _header(kind).alias("header")).write.parquet(f"{path}/headers")
     unique = pages.select("digest", "payload").dropDuplicates(["digest"])
     unique.write.option("compression", "zstd").parquet(f"{path}/payloads")
 
@@ -98,7 +113,7 @@ def archive_pages_job(spark: SparkSession, base: str, path: str | None = None) -
     """
     path = path or output_dir(spark, "web-archive")
     write_archive(read_table(spark, base, "pages", ["page_id", "url", "html"]), path)
-    refers = F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>\r\n", 1)
+    refers = F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?\d+):", 1)
     return read_records(spark, path).select(
         "page_id",
         "payload_bytes",

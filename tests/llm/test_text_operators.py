@@ -160,18 +160,41 @@ def test_copies_do_not_hide_a_language(documents):
     assert set(model.languages) == {"aa", "bb"}
 
 
+def parse_records(archive):
+    """(header fields, payload) of every record in a WARC file, read by the format's own rules."""
+    found = []
+    while archive:
+        head, rest = archive.split(b"\r\n\r\n", 1)
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        size = int(fields["Content-Length"])
+        assert version == "WARC/1.1" and rest[size : size + 4] == b"\r\n\r\n"
+        found.append((fields, rest[:size].split(b"\r\n\r\n", 1)[1] if size else None))
+        archive = rest[size + 4 :]
+    return found
+
+
 def test_archived_records_come_back_exactly(spark, documents, tmp_path):
     rows = [(1, "http://a.example/", "<p>é</p>"), (2, "http://b.example/", "<p>é</p>"), (3, None, ""), (4, "http://c.example/", None),
-            (5, "http://d.example/", "own"), (5, "http://d.example/", "own")]
-    write_archive(documents(rows, "page_id bigint, url string, html string"), str(tmp_path / "archive"))
-    assert spark.read.parquet(str(tmp_path / "archive/payloads")).count() == 3
-    records = read_records(spark, str(tmp_path / "archive"))
-    found = {r["page_id"]: r for r in records.withColumn("record", record_bytes(F.col("header"), F.col("payload"))).collect()}
-    assert len(found) == 5
-    for page_id, url, html in rows:
-        payload = (html or "").encode()
-        r = found[page_id]
-        assert bytes(r["payload"]) == payload and r["payload_bytes"] == len(payload)
-        assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    assert bytes(found[5]["record"]).endswith(b"Content-Length: 3\r\n\r\nown\r\n\r\n")
-    assert "WARC-Refers-To: <urn:page:2>" in found[1]["header"] and "revisit" not in found[2]["header"]
+            (5, "http://d.example/", "own\r\n\r\n"), (5, "http://e.example/", "own\r\n\r\n"), (None, None, "<p>é</p>"), (2, "http://b.example/", "x")]
+    path = str(tmp_path / "archive")
+    write_archive(documents(rows, "page_id bigint, url string, html string"), path)
+    assert spark.read.parquet(f"{path}/payloads").count() == 4
+    stored = read_records(spark, path).withColumn("record", record_bytes(F.col("header"), F.col("payload"))).collect()
+    assert sorted((r["page_id"] or 0, bytes(r["payload"]).decode()) for r in stored) == sorted((i or 0, html or "") for i, _, html in rows)
+    for r in stored:
+        assert r["payload_bytes"] == len(r["payload"])
+        assert r["payload_digest"] == base64.b32encode(hashlib.sha1(r["payload"]).digest()).decode()
+    records = parse_records(b"".join(bytes(r["record"]) for r in stored))
+    by_id = {fields["WARC-Record-ID"]: (fields, payload) for fields, payload in records}
+    assert len(by_id) == len(rows) and all(f["WARC-Date"].endswith("Z") for f, _ in records)
+    uris = [url or f"urn:page:{i or 'unknown'}" for i, url, _ in rows]
+    assert sorted(f["WARC-Target-URI"] for f, _ in records) == sorted(uris)
+    revisits = {f["WARC-Target-URI"]: by_id[f["WARC-Refers-To"]] for f, _ in records if f["WARC-Type"] == "revisit"}
+    assert set(revisits) == {"http://a.example/", "urn:page:3"}
+    assert revisits["http://a.example/"][1] == "<p>é</p>".encode() and revisits["urn:page:3"][1] == b""
+
+
+def test_an_empty_archive(spark, documents, tmp_path):
+    write_archive(documents([], "page_id bigint, url string, html string"), str(tmp_path / "archive"))
+    assert read_records(spark, str(tmp_path / "archive")).count() == 0
