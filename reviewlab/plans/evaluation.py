@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.operators import metrics
+from reviewlab.operators import bootstrap, metrics
 from reviewlab.session import output_dir
 from reviewlab.sources.results import append_new
 from reviewlab.sources.tables import model_runs, read_table, scored_reviews
@@ -207,3 +207,9 @@ FROM b GROUP BY run_id, bin
 """
 
 SQL_CASES["probability_calibration"] = (probability_calibration_job, PROBABILITY_CALIBRATION_SQL)
+
+
+def compare_stored_runs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether one stored run is really better than another: intervals of its scores and of its gap to the best run."""
+    scored = metrics.once_per_scored_review(scored_reviews(spark, base))
+    return bootstrap.compare_runs(scored, model_runs(spark, base))
