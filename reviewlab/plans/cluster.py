@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 import zlib
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
@@ -29,7 +30,7 @@ from reviewlab.operators.features import NUM_FEATURES
 from reviewlab.operators.prepare import once_per_review
 from reviewlab.plans.common import HASHED_COUNTS_CTE, THREE_CLASS_SQL, labelled_reviews
 from reviewlab.session import boosting_sized, checkpoint_dir, output_dir, persist, right_sized
-from reviewlab.sources.results import append_new, read_if_exists
+from reviewlab.sources.results import append_new, promote, read_if_exists
 from reviewlab.sources.tables import model_runs, product_reviews
 
 log = logging.getLogger(__name__)
@@ -156,17 +157,28 @@ def report_run(result: RunResult, results_path: str) -> DataFrame:
     return append_new(rows, results_path, ["run_id"])
 
 
-def run_and_report(spark: SparkSession, base: str, cfg: ClusterRun, results_path: str | None) -> DataFrame:
+def run_and_report(
+    spark: SparkSession, base: str, cfg: ClusterRun, results_path: str | None, models_path: str | None = None
+) -> DataFrame:
     labelled = persist(labelled_reviews(spark, base, cfg.num_classes))
     result = fit_cluster_run(labelled, cfg)
     path = results_path or output_dir(spark, "cluster-reports", base)
     report_run(result, path)
+    if models_path:
+        saved = f"{models_path}/{uuid.uuid4().hex}"
+        result.model.save(saved)
+        promote(spark, models_path, saved)
     return persist(result.report).select(*REPORT_COLUMNS)
 
 
-def cluster_three_class_run_job(spark: SparkSession, base: str, results_path: str | None = None) -> DataFrame:
-    """The standard run: three classes, hashed unigram TF-IDF, logistic regression (40 iterations, L2 0.3)."""
-    return run_and_report(spark, base, ClusterRun(row_cap=THREE_CLASS_ROW_CAP), results_path)
+def cluster_three_class_run_job(
+    spark: SparkSession, base: str, results_path: str | None = None, models_path: str | None = None
+) -> DataFrame:
+    """The standard run: three classes, hashed unigram TF-IDF, logistic regression (40 iterations, L2 0.3).
+
+    With ``models_path`` the model is saved there, features included, and becomes the current one.
+    """
+    return run_and_report(spark, base, ClusterRun(row_cap=THREE_CLASS_ROW_CAP), results_path, models_path)
 
 
 def cluster_binary_run_job(spark: SparkSession, base: str, results_path: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reviewlab.plans import cluster, evaluation, features, tables, text
+from reviewlab.plans import cluster, evaluation, features, growth, tables, terms, text
 from reviewlab.streaming import jobs as streams
 
 from compare import assert_same_rows, duck
@@ -37,6 +37,8 @@ CASES.update(features.SQL_CASES)
 CASES.update(evaluation.SQL_CASES)
 CASES.update(cluster.SQL_CASES)
 CASES.update(streams.SQL_CASES)
+CASES.update(growth.SQL_CASES)
+CASES.update(terms.SQL_CASES)
 
 
 @pytest.fixture(scope="module")
