@@ -31,7 +31,7 @@ from reviewlab.operators.prepare import once_per_review
 from reviewlab.plans.common import HASHED_COUNTS_CTE, THREE_CLASS_SQL, labelled_reviews
 from reviewlab.session import boosting_sized, checkpoint_dir, output_dir, persist, right_sized
 from reviewlab.sources.results import append_new, promote, read_if_exists
-from reviewlab.sources.tables import model_runs, product_reviews
+from reviewlab.sources.tables import model_runs, product_reviews, table_version
 
 log = logging.getLogger(__name__)
 
@@ -67,14 +67,16 @@ class ClusterRun:
     def params_text(self) -> str:
         return ", ".join(f"{k}={v}" for k, v in self.params.items())
 
-    def key(self) -> int:
-        """A stable id for reports of runs that have none."""
-        if self.run_id is not None:
-            return int(self.run_id)
+    def settings_key(self) -> int:
+        """A number that differs between runs with different settings."""
         text = repr((self.num_classes, self.model, sorted(self.params.items()), self.bigrams, self.chi_k,
                      self.num_features, self.min_df, self.train_fraction, self.seed, self.row_cap, self.fit_features_on))
         return zlib.crc32(text.encode())
 
+    def key(self) -> int:
+        """The run's id in reports; runs without one are known by their settings."""
+        return self.settings_key() if self.run_id is None else int(self.run_id)
+
 
 @dataclass
 class RunResult:
@@ -151,10 +153,17 @@ def fit_cluster_run(labelled: DataFrame, cfg: ClusterRun) -> RunResult:
     return RunResult(cfg, model, split, predictions, report, counts, fit_seconds, cached)
 
 
-def report_run(result: RunResult, results_path: str) -> DataFrame:
-    """Append a run's report rows (keyed by run id) to the results table."""
-    rows = result.report.withColumn("run_id", F.lit(result.config.key()).cast("bigint"))
-    return append_new(rows, results_path, ["run_id"])
+REPORT_KEYS = ["run_id", "settings", "reviews_version"]
+
+
+def report_run(result: RunResult, results_path: str, reviews_version: int) -> DataFrame:
+    """Append a run's report rows to the results table.
+
+    A restarted run adds none; one with other settings or on other reviews does.
+    """
+    keys = (result.config.key(), result.config.settings_key(), reviews_version)
+    rows = result.report.withColumns({name: F.lit(k).cast("bigint") for name, k in zip(REPORT_KEYS, keys)})
+    return append_new(rows, results_path, REPORT_KEYS)
 
 
 def run_and_report(
@@ -162,8 +171,8 @@ def run_and_report(
 ) -> DataFrame:
     labelled = persist(labelled_reviews(spark, base, cfg.num_classes))
     result = fit_cluster_run(labelled, cfg)
-    path = results_path or output_dir(spark, "cluster-reports", base)
-    report_run(result, path)
+    path = results_path or output_dir(spark, "cluster-run-reports", base)
+    report_run(result, path, table_version(spark, base, "product_reviews"))
     if models_path:
         saved = f"{models_path}/{uuid.uuid4().hex}"
         result.model.save(saved)
@@ -223,15 +232,16 @@ def cluster_experiment_grid_job(
 
     Cleaned, labelled rows are computed once per class count and shared, and
     ``parallelism`` configurations are fitted at a time. Those that the
-    results table already holds are not fitted again, so a stopped grid goes
-    on where it was. A configuration that fails is logged and yields no rows;
+    results table already holds with the same settings and reviews are not
+    fitted again, so a stopped grid goes on where it was. A configuration that fails is logged and yields no rows;
     the rest still run.
     """
     configs = configs if configs is not None else grid_configs(model_runs(spark, base))
-    path = results_path or output_dir(spark, "grid-reports", base)
+    path = results_path or output_dir(spark, "grid-run-reports", base)
+    version = table_version(spark, base, "product_reviews")
     earlier = read_if_exists(spark, path)
-    done = set() if earlier is None else {r["run_id"] for r in earlier.select("run_id").distinct().collect()}
-    open_configs = [c for c in configs if c.key() not in done]
+    done = set() if earlier is None else {tuple(r) for r in earlier.select(REPORT_KEYS).distinct().collect()}
+    open_configs = [c for c in configs if (c.key(), c.settings_key(), version) not in done]
     labelled = {k: persist(labelled_reviews(spark, base, k)) for k in sorted({c.num_classes for c in open_configs})}
     errors = []
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -240,7 +250,7 @@ def cluster_experiment_grid_job(
             cfg = fits.pop(fit)
             try:
                 result = fit.result()
-                report_run(result, path)
+                report_run(result, path, version)
                 result.cached_split.unpersist()
                 result.split.unpersist()
                 result.predictions.unpersist()
@@ -256,8 +266,10 @@ def cluster_experiment_grid_job(
     table = read_if_exists(spark, path)
     if table is None:
         return spark.createDataFrame([], GRID_SCHEMA)
-    wanted = [c.key() for c in configs]
-    return table.where(F.col("run_id").isin(wanted)).select(*GRID_COLUMNS)
+    wanted = spark.createDataFrame(
+        [(c.key(), c.settings_key(), version) for c in configs], ", ".join(f"{name} bigint" for name in REPORT_KEYS)
+    )
+    return table.join(wanted.distinct(), REPORT_KEYS, "left_semi").select(*GRID_COLUMNS)
 
 
 def _test_predictions(spark: SparkSession, base: str, cfg: ClusterRun) -> DataFrame:

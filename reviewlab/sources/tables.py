@@ -8,6 +8,7 @@ selected as early as possible so that scans read only what a job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The review record as the export delivers it.
@@ -51,6 +52,13 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def table_version(spark: SparkSession, base: str, name: str) -> int:
+    """A number that changes whenever the files of a table do, from their names, sizes and times; no row is read."""
+    stat = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(table_path(base, name)).select(stat.alias("file")).distinct()
+    return files.agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
+
+
 def product_reviews(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, base, "product_reviews", columns)
 

@@ -143,6 +143,25 @@ def test_restarted_grid_fits_only_what_is_left(spark, sf0001, monkeypatch):
     assert sorted(r for r in both if r["run_id"] == 1) == sorted(first) and len(both) == 5
 
 
+def test_reports_notice_other_settings_and_other_reviews(spark, sf0001, tmp_path):
+    base, path = str(tmp_path), str(tmp_path / "reports")
+    reviews = spark.read.parquet(f"{sf0001}/product_reviews.parquet")
+    reviews.write.parquet(f"{base}/product_reviews.parquet")
+
+    def n_train(smoothing):
+        """Run one configuration; return its training rows and how many reports the table holds by now."""
+        bayes = cluster.ClusterRun(model="naive_bayes", params={"smoothing": smoothing}, run_id=1)
+        rows = cluster.cluster_experiment_grid_job(spark, base, path, [bayes]).collect()
+        assert len(rows) == 3
+        return sum(r["n_train"] for r in rows), spark.read.parquet(path).count() // 3
+
+    before, reports = n_train(1.0)
+    assert reports == 1 and n_train(1.0) == (before, 1) and n_train(2.0) == (before, 2)
+    reviews.where("overall != 3 or review_id % 2 = 0").write.mode("overwrite").parquet(f"{base}/product_reviews.parquet")
+    after, reports = n_train(2.0)
+    assert after < before and reports == 3 and n_train(2.0) == (after, 3)
+
+
 def test_columns_without_a_value_are_left_out(spark):
     rows = [(Vectors.sparse(6, [1, 4], [2.0, 1.0]),), (Vectors.sparse(6, [4], [3.0]),)]
     frame = spark.createDataFrame(rows, ["scaled"])
