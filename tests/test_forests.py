@@ -6,7 +6,8 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from reviewlab.operators.forests import BINS, Settings, best_splits
+from reviewlab.operators.boosting import Columns
+from reviewlab.operators.forests import BINS, Block, Growing, Level, Settings, best_splits, count_cells, times_drawn
 from reviewlab.plans.notebook import forest
 
 
@@ -52,3 +53,43 @@ def test_a_forest_follows_from_its_rows_alone_and_saves(spark, tmp_path):
     first.save(str(tmp_path / "forest"))
     scored = RandomForestClassificationModel.load(str(tmp_path / "forest")).transform(sample)
     assert scored.where(F.col("label") != F.col("prediction")).count() == 0
+
+
+def test_large_and_small_nodes_count_the_same_cells_as_a_plain_loop():
+    rng = np.random.default_rng(5)
+    s = Settings(40, 3, 4, 1, np.arange(5.0))
+    ranges = BINS - rng.integers(1, 5, (300, 40)) * (rng.random((300, 40)) < 0.3)
+    label, ids = rng.integers(0, 3, 300), np.arange(300)
+    terms, rows = np.nonzero(ranges.T < BINS)
+    by_row = np.nonzero(ranges < BINS)
+    block = Block(
+        ids, label, Columns(300, np.searchsorted(terms, np.arange(41)), rows, ranges.T[terms, rows]),
+        Columns(40, np.searchsorted(by_row[0], np.arange(301)), by_row[1], ranges[by_row]),
+    )
+    # The root sends rows with feature 7 above 2 to the right, which leaves few there.
+    root, drawn = Level(np.array([[100.0, 100.0, 100.0]]), np.zeros(1, np.int64)), times_drawn(ids, 0, 1)
+    right = ranges[:, 7] <= BINS - 3
+    root.feature[0], root.above[0], root.child[0] = 7, 2.0, 0
+    below = Level(np.array([np.bincount(label[side], drawn[side], 3) for side in (~right, right)]), np.array([0, 1]))
+    growing = Growing.of([root, below], s)
+    growing.wide = np.array([True, False])
+    expected = {}
+    factor, shift = s.examined(0, 1, 2)
+    for r in range(300):
+        node = int(right[r])
+        places = [(int(factor[node] * f + shift[node]) % 40, ranges[r, f]) for f in range(40) if ranges[r, f] < BINS]
+        for place, range_ in [(4, 0), *((p, v) for p, v in places if p < 4)]:
+            cell = ((node * 5 + place) * BINS + int(range_)) * 3 + int(label[r])
+            expected[cell] = expected.get(cell, 0) + int(drawn[r])
+    cells, weights = count_cells(block, 0, 1, growing, s)
+    assert {c: w for c, w in zip(cells.tolist(), weights.tolist()) if w} == {c: w for c, w in expected.items() if w}
+
+
+def test_a_larger_forest_goes_on_from_the_smaller_one(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, float(i % 3), Vectors.sparse(60, [i % 3, *sorted(rng.choice(np.arange(3, 60), 4, replace=False).tolist())], rng.random(5) + 0.1)) for i in range(90)]
+    sample = spark.createDataFrame(rows, ["review_id", "label", "features"])
+    grown = list(forest(6, 8, 5).fit_sizes(sample, [6, 2]))
+    assert [m.getNumTrees for m in grown] == [2, 6]
+    for model in grown:
+        assert model.toDebugString.split("\n", 1)[1] == forest(model.getNumTrees, 8, 5).fit(sample).toDebugString.split("\n", 1)[1]
