@@ -170,9 +170,11 @@ SQL_CASES = {
 def vocabulary_drift_job(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Per review year, the ``k`` bag-of-words terms whose document share moved most since the year before.
 
-    share is the fraction of that year's documents using the term. Ranking per year uses a window limited to the top ``k``, which
-    Spark evaluates partly before the shuffle, so no year's whole
-    vocabulary meets in one task.
+    share is the fraction of that year's documents using the term. Texts are
+    cleaned once; the counts per year and term that come of it are kept, since
+    each year is also the one before the next. Ranking per year uses a window
+    limited to the top ``k``, which Spark evaluates partly before the shuffle,
+    so no year's whole vocabulary meets in one task.
     """
     raw = product_reviews(spark, base, ["review_id", "overall", "reviewText", "verified", "unixReviewTime"])
     kept = raw.where(F.col("verified") & F.col("overall").isNotNull() & F.col("reviewText").isNotNull())
@@ -181,11 +183,13 @@ def vocabulary_drift_job(spark: SparkSession, base: str, k: int = 20) -> DataFra
         kept.select("review_id", year.alias("year"), ascii_fold("reviewText").alias("folded"))
     )
     bags = cleaning.bag_of_words(folded, lemmas_for(spark, base), text_col="folded", fold=False)
-    docs_per_year = bags.groupBy("year").agg(F.count(F.lit(1)).alias("docs"))
-    used = bags.select("review_id", "year", F.explode(F.array_distinct("bow_tokens")).alias("term"))
+    # Every document also counts under the null term, which gives the documents per year in the same pass.
+    used = bags.select("year", F.explode(F.array_append(F.array_distinct("bow_tokens"), F.lit(None))).alias("term"))
+    counts = persist(used.groupBy("year", "term").agg(F.count(F.lit(1)).alias("n_docs")))
+    sizes = counts.where("term is null and year is not null").select("year", "n_docs").collect()
+    docs_per_year = spark.createDataFrame([tuple(r) for r in sizes], "year int, docs bigint")
     per_year = (
-        used.groupBy("year", "term")
-        .agg(F.count(F.lit(1)).alias("n_docs"))
+        counts.where("term is not null")
         .join(F.broadcast(docs_per_year), "year")
         .withColumn("share", F.col("n_docs") / F.col("docs"))
     )

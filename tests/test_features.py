@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlab.operators import features
+from reviewlab.plans import features as features_plans
 from reviewlab.plans.cluster import naive_bayes_from_counts
 
 TERMS = ["aa", "bb", "cc", "dd"]
@@ -178,3 +179,10 @@ def test_long_form_scaling_equals_fitted_stages(spark, sf0001):
     assert set(stages) == set(long)
     for k, v in long.items():
         assert stages[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def test_vocabulary_drift_reads_and_cleans_texts_once(spark, sf0001):
+    plan = features_plans.vocabulary_drift_job(spark, sf0001)._jdf.queryExecution().withCachedData()
+    leaves = plan.collectLeaves()
+    names = {leaves.apply(i).nodeName().split()[0] for i in range(leaves.size())}
+    assert "InMemoryRelation" in names and "LogicalRelation" not in names
