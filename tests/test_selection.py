@@ -40,6 +40,19 @@ def test_larger_draws_contain_smaller_ones(spark, reviews):
     assert rows[1]["accuracy"] > 0.9 and all(r["fit_seconds"] > 0 for r in rows)
 
 
+def test_learning_curve_tokenises_each_draw_once(spark, reviews, monkeypatch):
+    base, fitted_on = reviews([(stars, "a", 2016) for stars in WORDS for _ in range(20)]), []
+    plain = selection.fit
+
+    def fit(train):
+        fitted_on.append((set(train.columns), train.is_cached))
+        return plain(train)
+
+    monkeypatch.setattr(selection, "fit", fit)
+    selection.learning_curve_run_job(spark, base, (0.5, 1.0))
+    assert len(fitted_on) == 2 and all(cached and not columns & {"reviewText", "tokens"} for columns, cached in fitted_on)
+
+
 def test_finished_settings_survive_a_restart(spark, reviews, tmp_path, monkeypatch):
     base = reviews([(stars, "a", 2016) for stars in WORDS for _ in range(40)])
     out, fits = str(tmp_path / "out"), []
