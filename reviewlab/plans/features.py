@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlab.functions.text import append_ngrams, ascii_fold, filtered_tokens, ngrams
+from reviewlab.functions.text import ascii_fold, filtered_tokens, ngrams
 from reviewlab.operators import cleaning, features
 from reviewlab.operators.features import NUM_FEATURES
 from reviewlab.operators.prepare import once_per_review, with_signed_sentiment
@@ -89,14 +89,15 @@ def chi_square_select_job(
 def notebook_bags(spark: SparkSession, base: str) -> DataFrame:
     """``review_id, sentiment, bow_tokens`` of the notebook's rows.
 
-    Texts are cleaned before the per-review dedupe so that counting terms per
-    review reuses its partitioning.
+    Texts are ASCII-folded before the per-review dedupe so that cleaning
+    and regrouping reuse its partitioning.
     """
     raw = product_reviews(spark, base, ["review_id", "overall", "reviewText", "verified"])
     kept = raw.where(F.col("verified") & F.col("overall").isNotNull() & F.col("reviewText").isNotNull())
-    cleaned = cleaning.clean_text(with_signed_sentiment(kept), lemmas_for(spark, base))
-    once = once_per_review(cleaned.select("review_id", "sentiment", "tokens"))
-    return once.select("review_id", "sentiment", append_ngrams("tokens").alias("bow_tokens"))
+    folded = once_per_review(kept.select("review_id", "overall", ascii_fold("reviewText").alias("folded")))
+    rows = with_signed_sentiment(folded)
+    bags = cleaning.bag_of_words(rows, lemmas_for(spark, base), text_col="folded", fold=False)
+    return bags.select("review_id", "sentiment", "bow_tokens")
 
 
 def _vocabulary_inputs(spark: SparkSession, base: str, min_df, max_df, max_features):
@@ -182,7 +183,7 @@ def vocabulary_drift_job(spark: SparkSession, base: str, k: int = 20) -> DataFra
     folded = once_per_review(
         kept.select("review_id", year.alias("year"), ascii_fold("reviewText").alias("folded"))
     )
-    bags = cleaning.bag_of_words(folded, lemmas_for(spark, base), text_col="folded", fold=False)
+    bags = cleaning.bag_of_words(folded, lemmas_for(spark, base), text_col="folded", fold=False, regroup=False)
     # Every document also counts under the null term, which gives the documents per year in the same pass.
     used = bags.select("year", F.explode(F.array_append(F.array_distinct("bow_tokens"), F.lit(None))).alias("term"))
     counts = persist(used.groupBy("year", "term").agg(F.count(F.lit(1)).alias("n_docs")))

@@ -148,13 +148,13 @@ def test_lemmatize_leaves_tokens_in_their_rows(spark, lemmas, monkeypatch):
     from reviewlab.operators import lemmas as L
 
     df = spark.createDataFrame([(1, ["tools", "mine", "x"]), (2, ["tool", "mine"])], "review_id long, tokens array<string>")
-    found = L.lemmatize(df, "review_id", "tokens", lemmas, drop=("mine",))
+    found = L.lemmatize(df, "review_id", "tokens", lemmas, drop=("mine",), regroup=False)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Exchange", "Generate", "Sort"))
     want = {1: ["tool", "x"], 2: ["tool"]}
     assert {r["review_id"]: list(r["tokens"]) for r in found.collect()} == want
     monkeypatch.setattr(L, "MAX_SENT_LEMMA_ROWS", 0)
-    joined = L.lemmatize(df, "review_id", "tokens", lemmas, drop=("mine",))
+    joined = L.lemmatize(df, "review_id", "tokens", lemmas, drop=("mine",), regroup=False)
     assert {r["review_id"]: list(r["tokens"]) for r in joined.collect()} == want
 
 
